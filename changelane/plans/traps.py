@@ -72,14 +72,15 @@ def status_column(status: str) -> str:
     return f"{status.lower()}_at"
 
 
+# Interview lifecycle order; pivot columns follow it, other statuses come after by name.
+LIFECYCLE_ORDER = ["DRAFT", "REQUESTED", "SCHEDULED", "IN_PROGRESS", "PENDING_FEEDBACK", "COMPLETED", "CANCELLED"]
+
+
 def trap_statuses(traps: Sequence[TimeTrap]) -> list[str]:
-    """Distinct statuses the traps name, in first-mention order."""
-    seen: list[str] = []
-    for t in traps:
-        for s in (t.start_status, t.end_status):
-            if s is not None and s not in seen:
-                seen.append(s)
-    return seen
+    """Distinct statuses the traps name, in lifecycle order."""
+    seen = {s for t in traps for s in (t.start_status, t.end_status) if s is not None}
+    rank = {s: i for i, s in enumerate(LIFECYCLE_ORDER)}
+    return sorted(seen, key=lambda s: (rank.get(s, len(rank)), s))
 
 
 def trap_status_pivot(history: DataFrame, traps: Sequence[TimeTrap]) -> DataFrame:
