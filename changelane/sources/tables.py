@@ -93,6 +93,16 @@ class Warehouse:
         stored.createOrReplaceTempView(name)
         return stored
 
+    def append_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Add rows to a stored table, creating it when missing."""
+        path = self.current_path(name)
+        if path is None:
+            return self.write_table(df, name)
+        df.write.mode("append").parquet(path)
+        stored = self.spark.read.parquet(path)
+        stored.createOrReplaceTempView(name)
+        return stored
+
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish a lazily computed model under ``name`` for SQL users."""
         df.createOrReplaceTempView(name)
