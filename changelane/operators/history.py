@@ -19,6 +19,8 @@ from changelane.operators.skew import (
     HOT,
     SUB,
     assign_sub_groups,
+    has_hot_keys,
+    hot_key_stats,
 )
 
 VALID_FROM = "row_valid_from"
@@ -60,6 +62,7 @@ def scd2_validity(
     updated: str,
     offset: str,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``row_valid_from``, ``row_valid_to`` and ``row_is_active``.
 
@@ -70,9 +73,24 @@ def scd2_validity(
     keys form one group.  Hot keys are split into sub-groups (see
     ``changelane.operators.skew``); the last version of a sub-group takes the
     first update time of the next non-empty sub-group.
+
+    Hot keys are found by counting rows per key in ``stats_source`` (default
+    ``df``), a superset with the same key and ``updated`` columns such as the
+    raw log before replay removal.  When no key is hot, the plan is a single
+    window over the key.
     """
     cols = df.columns
-    base = assign_sub_groups(df, [key], updated, max_group_rows)
+    stats = hot_key_stats(stats_source if stats_source is not None else df, [key], updated, max_group_rows)
+    if not has_hot_keys(stats):
+        w = Window.partitionBy(key).orderBy(F.col(updated).asc(), F.col(offset).asc())
+        valid_to = F.coalesce(F.lead(updated).over(w), F.lit(OPEN_END_MICROS))
+        return df.select(
+            *[F.col(c) for c in cols],
+            F.col(updated).alias(VALID_FROM),
+            valid_to.alias(VALID_TO),
+            (valid_to == F.lit(OPEN_END_MICROS)).cast("int").alias(IS_ACTIVE),
+        )
+    base = assign_sub_groups(df, [key], updated, max_group_rows, stats=stats)
     w = Window.partitionBy(key, SUB).orderBy(F.col(updated).asc(), F.col(offset).asc())
     d = base.withColumn("_next_in_group", F.lead(updated).over(w))
 

@@ -36,21 +36,22 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
     return cond
 
 
-def assign_sub_groups(
+def hot_key_stats(
     df: DataFrame,
     keys: Sequence[str],
     order_col: str,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Add ``_sub_group`` (0 for ordinary keys) and ``_hot_key`` columns.
+    """Keys holding more than ``max_group_rows`` rows, with the range cut.
 
-    ``order_col`` must be a numeric column.  Rows of a hot key are cut into
-    ranges of equal width over ``order_col``, so equal values always share a
-    sub-group and sub-groups are ordered like the values they hold.  NULL keys
-    form one group, as in a window.
+    One row per hot key: the key columns as ``_hk_<i>``, the least value of
+    ``order_col`` and the width of each sub-group.  ``df`` may be any
+    superset of the rows later split (for example the raw log before replay
+    removal): only the key and ``order_col`` are read, and the cut stays
+    valid for any subset of the rows.
     """
     keys = list(keys)
-    stats = (
+    return (
         df.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -73,6 +74,31 @@ def assign_sub_groups(
             .alias("_hk_width"),
         )
     )
+
+
+def has_hot_keys(stats: DataFrame) -> bool:
+    """Whether any key needs splitting; a small job over the per-key counts."""
+    return not stats.isEmpty()
+
+
+def assign_sub_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    stats: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``_sub_group`` (0 for ordinary keys) and ``_hot_key`` columns.
+
+    ``order_col`` must be a numeric column.  Rows of a hot key are cut into
+    ranges of equal width over ``order_col``, so equal values always share a
+    sub-group and sub-groups are ordered like the values they hold.  NULL keys
+    form one group, as in a window.  ``stats`` (from ``hot_key_stats``) is
+    computed from ``df`` when not given.
+    """
+    keys = list(keys)
+    if stats is None:
+        stats = hot_key_stats(df, keys, order_col, max_group_rows)
     cond = None
     for i, k in enumerate(keys):
         c = df[k].eqNullSafe(stats[f"_hk_{i}"])

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelane.operators.skew import DEFAULT_MAX_GROUP_ROWS, HOT, SUB, assign_sub_groups
+from changelane.operators.skew import (
+    DEFAULT_MAX_GROUP_ROWS,
+    HOT,
+    SUB,
+    assign_sub_groups,
+    has_hot_keys,
+    hot_key_stats,
+)
 
 
 def point_in_time_join(
@@ -90,10 +97,22 @@ def next_event(
         F.lit(None).cast(starts.select(F.struct(*start_cols)).schema[0].dataType).alias("_ne_start"),
         F.struct(F.col(end_at).alias("t"), *[F.col(c).alias(f"p{i}") for i, c in enumerate(payload)]).alias("_ne_end"),
     )
-    u = assign_sub_groups(s.unionByName(e), ["_ne_key"], "_ne_t", max_group_rows)
+    both = s.unionByName(e)
     order = [F.col("_ne_t").desc(), F.col("_ne_kind").asc()] + [
         F.col(f"_ne_end.p{i}").desc_nulls_last() for i in range(len(payload))
     ]
+    stats = hot_key_stats(both.select("_ne_key", "_ne_t"), ["_ne_key"], "_ne_t", max_group_rows)
+    if not has_hot_keys(stats):
+        w = Window.partitionBy("_ne_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        m = both.withColumn("_m", F.last("_ne_end", ignorenulls=True).over(w)).where(
+            (F.col("_ne_kind") == 0) & F.col("_m").isNotNull()
+        )
+        return m.select(
+            *[F.col(f"_ne_start.{c}").alias(c) for c in start_cols],
+            F.col("_m.t").alias("_next_at"),
+            *[F.col(f"_m.p{i}").alias(f"_next_{c}") for i, c in enumerate(payload)],
+        )
+    u = assign_sub_groups(both, ["_ne_key"], "_ne_t", max_group_rows, stats=stats)
     w = (
         Window.partitionBy("_ne_key", SUB)
         .orderBy(*order)

@@ -2,7 +2,9 @@
 parquet tables, runs one model or report and returns its DataFrame.
 
 Jobs that publish stored tables write them to a fresh folder under the
-session's ``spark.checkpoint.dir`` and return the stored rows.  Report jobs
+session's ``spark.checkpoint.dir`` and return the stored rows.  Reports that
+read staged interviews several times (the fact, the traps) use a stored
+pipeline so the history is computed once and read back; the other reports
 return a lazy DataFrame whose plan starts at the raw scans.
 """
 
@@ -175,15 +177,15 @@ def employee_headcount_by_month(spark, source_dir):
 
 
 def interview_funnel_by_month(spark, source_dir):
-    return reports.interview_funnel_by_month(lazy_pipeline(spark, source_dir))
+    return reports.interview_funnel_by_month(stored_pipeline(spark, source_dir))
 
 
 def interviewer_workload_by_month(spark, source_dir):
-    return reports.interviewer_workload_by_month(lazy_pipeline(spark, source_dir))
+    return reports.interviewer_workload_by_month(stored_pipeline(spark, source_dir))
 
 
 def candidate_funnel_summary(spark, source_dir):
-    return reports.candidate_funnel_summary(lazy_pipeline(spark, source_dir))
+    return reports.candidate_funnel_summary(stored_pipeline(spark, source_dir))
 
 
 def replay_audit(spark, source_dir):
@@ -199,7 +201,7 @@ def status_order_violations(spark, source_dir):
 
 
 def trap_duration_stats(spark, source_dir):
-    return reports.trap_duration_stats(lazy_pipeline(spark, source_dir))
+    return reports.trap_duration_stats(stored_pipeline(spark, source_dir))
 
 
 def candidate_change_log(spark, source_dir):
@@ -207,11 +209,11 @@ def candidate_change_log(spark, source_dir):
 
 
 def interviews_by_english_level(spark, source_dir):
-    return reports.interviews_by_english_level(lazy_pipeline(spark, source_dir))
+    return reports.interviews_by_english_level(stored_pipeline(spark, source_dir))
 
 
 def interviews_by_weekday(spark, source_dir):
-    return reports.interviews_by_weekday(lazy_pipeline(spark, source_dir))
+    return reports.interviews_by_weekday(stored_pipeline(spark, source_dir))
 
 
 def approx_distinct_candidates_by_month(spark, source_dir):
@@ -219,7 +221,7 @@ def approx_distinct_candidates_by_month(spark, source_dir):
 
 
 def approx_trap_duration_quantiles(spark, source_dir):
-    return reports.approx_trap_duration_quantiles(lazy_pipeline(spark, source_dir))
+    return reports.approx_trap_duration_quantiles(stored_pipeline(spark, source_dir))
 
 
 def approx_top_interviewers(spark, source_dir):
@@ -236,7 +238,7 @@ def skill_subtree_candidates(spark, source_dir):
 
 # ---------------------------------------------------------------- checks
 def check_interview_durations(spark, source_dir):
-    return reports.check_interview_durations(lazy_pipeline(spark, source_dir))
+    return reports.check_interview_durations(stored_pipeline(spark, source_dir))
 
 
 def check_dirty_statuses(spark, source_dir):

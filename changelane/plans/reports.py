@@ -109,7 +109,7 @@ def first_interview_per_candidate(p: HiringPipeline) -> DataFrame:
     """Per candidate: first interview by creation time (ties to the smallest id) and the count."""
     cur = p.interview_creation().where(F.col("candidate_id").isNotNull())
     g = cur.groupBy("candidate_id").agg(
-        F.min(F.struct("created_datetime", "id")).alias("_first"),
+        F.min(F.when(F.col("created_datetime").isNotNull(), F.struct("created_datetime", "id"))).alias("_first"),
         F.count_distinct("id").alias("interviews"),
     )
     return g.select(

@@ -41,7 +41,11 @@ def staging_model(
     """
     d = dedup_replays(raw, offset=offset, updated=updated)
     d = d.withColumn("_stg_u", text_to_long(updated)).withColumn("_stg_o", text_to_long(offset))
-    d = scd2_validity(d, primary_key, "_stg_u", "_stg_o", max_group_rows=max_group_rows)
+    # Hot keys are counted on the raw log: two columns, no replay removal needed.
+    counts_from = raw.select(primary_key, text_to_long(updated).alias("_stg_u"))
+    d = scd2_validity(
+        d, primary_key, "_stg_u", "_stg_o", max_group_rows=max_group_rows, stats_source=counts_from
+    )
     d = filter_versions(d, filter_condition)
     return d.select(
         *[custom_expression(s) for s in specs],
