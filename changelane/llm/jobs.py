@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelane.llm import bpe
+from changelane.llm import bpe, warc
+from changelane.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,17 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive every page, storing equal pages once, and list what the archives then hold."""
+    folder = new_folder(spark, "warc")
+    warc.write_archives(_table(spark, source_dir, "pages"), folder, min_revisit_bytes=0)
+    number = lambda c: F.regexp_extract(c, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    return warc.read_records(spark, folder, keep_payload=False).select(
+        number("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
