@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelane.llm import bpe, warc
+from changelane.llm import bpe, quality, topk, warc
 from changelane.llm.storage import new_folder
 
 
@@ -47,3 +47,19 @@ def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         "record_type",
         number("refers_to").alias("refers_to"),
     )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge every document by repetition and by compression ratios for its length."""
+    docs = _table(spark, source_dir, "documents")
+    judged = quality.judge(docs, quality.fit_limits(docs, _table(spark, source_dir, "labels")))
+    counts = [f"quality_measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *counts, "base_failed", "kept")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 highest inner products for every twentieth vector, over all vectors."""
+    vectors = _table(spark, source_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), topk.quantised(F.col("embedding"), 64).alias("vector")
+    )
+    return topk.top_k(vectors.where("id % 20 = 0"), vectors, 20)
