@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelane.llm import bpe, quality, topk, warc
+from changelane.llm import bpe, jaccard_join, quality, topk, warc
 from changelane.llm.storage import new_folder
 
 
@@ -63,3 +63,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), topk.quantised(F.col("embedding"), 64).alias("vector")
     )
     return topk.top_k(vectors.where("id % 20 = 0"), vectors, 20)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose sets of 4-word shingles overlap by 85 per cent, directly or through others."""
+    return jaccard_join.similar_documents(_table(spark, source_dir, "documents"), words=4, percent=85)
