@@ -14,9 +14,9 @@ fragments.  Overlaps are counted in each fragment separately and summed per
 pair, so no task holds a whole group of copies.
 
 *Linking.*  Equal sets are one node.  In each signature's group every set is
-first compared with the group's least id; only sets that are then still in
-different components are compared with each other.  Copies thus cost one
-comparison each, and no link between components is missed.
+first compared with the group's least id.  Copies thus cost one comparison
+each.  Groups that still hold several components then look for links across
+them, through the rarest n-grams of their sets, so that none is missed.
 """
 
 from __future__ import annotations
@@ -115,15 +115,27 @@ def _fragments(text: Column, n: int) -> Column:
     return cut(text)
 
 
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is, or hashes like, one of ``ids``, so that few texts need to be shuffled.
+
+    The ids are kept as bits of a table of 2 ** 26, which takes 8 MB however many they are.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(2**26))
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = ids.select(bucket.alias("bucket"), position.alias("position")).groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("bucket", bucket).join(F.broadcast(bits), "bucket").where(F.getbit(byte, (position % 8).cast("int")) == 1)
+    return found.select(docs.columns)
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough."""
-    by_a = Window.partitionBy("a")
-    groups = F.ceil(F.count("*").over(by_a) / GROUP)
+    groups = F.ceil(F.count("*").over(Window.partitionBy("a")) / GROUP)
     dealt = pairs.withColumn("groups", groups).withColumn("group", F.pmod(F.xxhash64("b"), F.col("groups")))
     theirs = dealt.select(F.col("b").alias("id"), "a", "group", F.lit(False).alias("first"))
     own = dealt.select(F.col("a").alias("id"), "a", "group", F.lit(True).alias("first")).distinct()
-    meetings = theirs.unionByName(own).groupBy("id").agg(F.collect_set(F.struct("a", "group", "first")).alias("at"))
-    sets = docs.join(meetings, "id").dropDuplicates(["id"]).select("id", "at", _fragments(F.col("text"), n).alias("cut"))
+    meetings = theirs.unionByName(own).groupBy("id").agg(F.collect_set(F.struct("a", "group", "first")).alias("at")).checkpoint()
+    sets = _only(docs, meetings).join(meetings, "id").dropDuplicates(["id"]).select("id", "at", _fragments(F.col("text"), n).alias("cut"))
     spread = sets.select("id", F.inline("at"), "cut").select("id", "a", "group", "first", F.posexplode("cut").alias("part", "grams"))
     together = Window.partitionBy("a", "group", "part").orderBy(F.desc("first"))
     counted = spread.select("a", F.col("id").alias("b"), "first", F.size(F.array_intersect("grams", F.first("grams").over(together))).alias("shared"))
@@ -133,6 +145,27 @@ def _similar(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percen
     return overlaps.join(size("a"), "a").join(size("b"), "b").where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
+def _across(placed: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar, from sets (id, size, component).
+
+    Ordered from rare to common, the n-grams that a similar set may lack are
+    too few to fill the start of the order, so similar sets share one there.
+    A copy with many changes starts with n-grams of its own and meets nothing.
+    """
+    sets = _only(docs, placed).join(placed, "id").dropDuplicates(["id"]).select("id", "size", "component", _fragments(F.col("text"), n).alias("cut"))
+    grams = sets.select("id", "size", "component", F.explode(F.flatten("cut")).alias("gram"))
+    common = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    by_id = Window.partitionBy("id")
+    shared = grams.join(common, "gram")
+    place = F.row_number().over(by_id.orderBy("n", "gram")) + F.col("size") - F.count("*").over(by_id)
+    start = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
+    starts = shared.withColumn("place", place).where(F.col("place") <= start).select("gram", "id", "size", "component").checkpoint()
+    other = starts.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")))
+    fits = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    met = starts.join(other, "gram").where("component <> other_component AND id < other_id").where(fits)
+    return met.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+
+
 def similar_documents(
     docs: DataFrame, *, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -158,16 +191,10 @@ def similar_documents(
     members = shared.where("least < most").select("signature", "id", "least").checkpoint()
     pairs = members.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     links = _similar(pairs, docs, nodes, words, percent).checkpoint()
-    found = components(links)
-    placed = members.select("signature", "id").join(found, "id", "left").join(nodes, "id")
-    placed = placed.select("signature", "id", "size", F.coalesce("component", "id").alias("component"))
+    placed = members.join(components(links), "id", "left").select("signature", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.withColumn("least", F.min("component").over(group)).withColumn("most", F.max("component").over(group))
-    open_groups = apart.where("least < most").select("signature", "id", "size", "component").checkpoint()
-    other = open_groups.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")))
-    near = "component <> other_component AND id < other_id"
-    fits = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    across = open_groups.join(other, "signature").where(near).where(fits).select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-    further = _similar(across.exceptAll(pairs), docs, nodes, words, percent)
+    still = apart.where("least < most").select("id", "component").distinct().join(nodes, "id").checkpoint()
+    further = _similar(_across(still, docs, words, percent).join(pairs, ["a", "b"], "left_anti"), docs, nodes, words, percent)
     everything = components(links.unionByName(further))
     node = described.join(equal, ["key", "check", "size"], "left").select("id", "size", F.coalesce("node", "id").alias("node"))
     grouped = node.join(everything.withColumnRenamed("id", "node"), "node", "left")
