@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelane.llm import bpe, jaccard_join, quality, topk, warc
+from changelane.llm import bpe, jaccard_join, pii, quality, topk, toxicity, warc
 from changelane.llm.storage import new_folder
 
 
@@ -68,3 +68,20 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose sets of 4-word shingles overlap by 85 per cent, directly or through others."""
     return jaccard_join.similar_documents(_table(spark, source_dir, "documents"), words=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the documents never teaches the model."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    grammar = toxicity.fit(docs, _table(spark, source_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), grammar).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts per kind, a digest of the proven spans, and all spans."""
+    found = pii.find_personal_data(_table(spark, source_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
