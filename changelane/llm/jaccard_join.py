@@ -14,8 +14,8 @@ fragments.  Overlaps are counted in each fragment separately and summed per
 pair, so no task holds a whole group of copies.
 
 *Linking.*  Equal sets are one node.  In each signature's group every set is
-first compared with the group's least id.  Copies thus cost one comparison
-each.  Groups that still hold several components then look for links across
+first compared with the one that shares most signatures, which stands in the
+middle of its copies.  Copies thus cost one comparison each.  Groups that still hold several components then look for links across
 them, through the rarest n-grams of their sets, so that none is missed.
 """
 
@@ -159,9 +159,10 @@ def _across(placed: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
     shared = grams.join(common, "gram")
     place = F.row_number().over(by_id.orderBy("n", "gram")) + F.col("size") - F.count("*").over(by_id)
     start = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
-    starts = shared.withColumn("place", place).where(F.col("place") <= start).select("gram", "id", "size", "component").checkpoint()
-    other = starts.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")))
-    fits = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    starts = shared.withColumn("place", place).where(F.col("place") <= start).select("gram", "id", "size", "component", (F.col("size") - F.col("place") + 1).alias("left")).checkpoint()
+    other = starts.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component", "left")))
+    # From the first n-gram that two sets share, neither has more to share than it has left.
+    fits = (100 + percent) * F.least("left", "other_left") >= percent * (F.col("size") + F.col("other_size"))
     met = starts.join(other, "gram").where("component <> other_component AND id < other_id").where(fits)
     return met.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
 
@@ -188,13 +189,16 @@ def similar_documents(
     signed = described.join(nodes.select("id"), "id", "left_semi").select("id", F.explode("signatures").alias("signature"))
     group = Window.partitionBy("signature")
     shared = signed.select("signature", "id", F.min("id").over(group).alias("least"), F.max("id").over(group).alias("most"))
-    members = shared.where("least < most").select("signature", "id", "least").checkpoint()
-    pairs = members.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+    members = shared.where("least < most").select("signature", "id").checkpoint()
+    central = F.max(F.struct("met", "id")).over(group)["id"]
+    placed = members.withColumn("met", F.count("*").over(Window.partitionBy("id"))).select("id", central.alias("central"))
+    pairs = placed.where("id <> central").select(F.col("central").alias("a"), F.col("id").alias("b")).distinct()
     links = _similar(pairs, docs, nodes, words, percent).checkpoint()
     placed = members.join(components(links), "id", "left").select("signature", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.withColumn("least", F.min("component").over(group)).withColumn("most", F.max("component").over(group))
     still = apart.where("least < most").select("id", "component").distinct().join(nodes, "id").checkpoint()
-    further = _similar(_across(still, docs, words, percent).join(pairs, ["a", "b"], "left_anti"), docs, nodes, words, percent)
+    compared = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    further = _similar(_across(still, docs, words, percent).join(compared, ["a", "b"], "left_anti"), docs, nodes, words, percent)
     everything = components(links.unionByName(further))
     node = described.join(equal, ["key", "check", "size"], "left").select("id", "size", F.coalesce("node", "id").alias("node"))
     grouped = node.join(everything.withColumnRenamed("id", "node"), "node", "left")
