@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelane.llm import bpe, jaccard_join, pii, quality, topk, toxicity, warc
+from changelane.llm import bpe, html_text, jaccard_join, license_scan, packing, pii, quality, topk, toxicity, warc
 from changelane.llm.storage import new_folder
 
 
@@ -85,3 +85,19 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where it names them."""
+    return license_scan.scan_licenses(_table(spark, source_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A place for every document's tokens in sequences of at most 2048."""
+    return packing.pack_documents(_table(spark, source_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -29,9 +29,11 @@ NEGATIONS = frozenset("not no never nobody isn't nicht kein keine nie pas jamais
 REPORTS = frozenset("said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
 CLAUSE_END = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-#: A text's accounts: insult weight per frame, threats, distinct words, weight per word, and weight beyond chance.
+#: A text's accounts: insult weight per frame, threats, root of its distinct words, weight per word, logarithm of the weight.
 ACCOUNTS = ("bare", "aimed", "negated", "reported", "threats", "words", "density", "logged")
 STEMS = range(4, 13)
+#: The most that a text without any insult or threat scores, whatever its length.
+UNMATCHED = 0.2
 
 
 @dataclass
@@ -72,7 +74,8 @@ class Grammar:
 
     def score(self, accounts: np.ndarray) -> np.ndarray:
         x = (accounts - self.mean) / self.scale
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
+        likely = 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
+        return np.where(accounts[:, :5].any(axis=1), likely, np.minimum(likely, UNMATCHED))
 
 
 def _accounts(text: Column, grammar: Grammar) -> Column:
@@ -95,26 +98,34 @@ def _distinct_words(text: Column) -> Column:
 
 
 def _stem_counts(labelled: DataFrame) -> DataFrame:
-    """(stem, bad0, n0, bad1, n1): how many texts of each half have a word with that start, toxic ones and all."""
+    """(stem, bad0, n0, bad1, n1): how many texts of each half have a word with that start, toxic ones and all.
+
+    The empty stem counts every word.
+    """
     count = lambda name, of: [F.sum(F.when(F.col("half") == h, of).otherwise(0)).alias(f"{name}{h}") for h in (0, 1)]
     words = labelled.select("half", "toxic", F.explode(_distinct_words(F.col("text"))).alias("word")).groupBy("word")
     counts = words.agg(*count("bad", F.col("toxic")), *count("n", F.lit(1)))
     whole = F.concat("word", F.lit(" "))
     lengths = F.sequence(F.lit(STEMS[0]), F.least(F.length(whole), F.lit(STEMS[-1])))
     starts = F.when(F.length(whole) >= STEMS[0], F.transform(lengths, lambda k: F.substr(whole, F.lit(1), k)))
+    starts = F.concat(F.array(F.lit("")), F.coalesce(starts, F.array().cast("array<string>")))
     sums = [F.sum(c).alias(c) for c in ("bad0", "n0", "bad1", "n1")]
     return counts.select(F.explode(starts).alias("stem"), "bad0", "n0", "bad1", "n1").groupBy("stem").agg(*sums)
 
 
-def _choose_stems(counts: DataFrame, bad: Column, n: Column, max_stems: int) -> dict[str, float]:
-    """Stems that are surely more frequent in toxic texts; the weight is a lower bound of their log odds."""
-    total = counts.agg(F.coalesce(F.sum(bad), F.lit(0)), F.coalesce(F.sum(n), F.lit(0))).first()
-    if not 0 < total[0] < total[1]:
+def _choose_stems(counts: DataFrame, halves: tuple[int, ...], totals: dict[int, tuple[int, int]], max_stems: int) -> dict[str, float]:
+    """Stems that are surely more frequent in toxic texts; the weight is a lower bound of their log odds.
+
+    ``totals`` says how often words occur in each half's toxic texts and in all of them.
+    """
+    all_bad, everything = (sum(totals.get(h, (0, 0))[i] for h in halves) for i in (0, 1))
+    if not 0 < all_bad < everything:
         return {}
+    bad, n = (sum((F.col(f"{name}{h}") for h in halves), F.lit(0)) for name in ("bad", "n"))
     good = n - bad
-    odds = F.log((bad + 0.5) / total[0]) - F.log((good + 0.5) / (total[1] - total[0]))
+    odds = F.log((bad + 0.5) / all_bad) - F.log((good + 0.5) / (everything - all_bad))
     bound = odds - 1.5 * F.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
-    clear = counts.where(bad >= 3).select("stem", bound.alias("bound")).where("bound >= 0.7")
+    clear = counts.where((bad >= 3) & (F.col("stem") != "")).select("stem", bound.alias("bound")).where("bound >= 0.7")
     return {r.stem: r.bound for r in clear.orderBy(F.desc("bound"), "stem").limit(max_stems).collect()}
 
 
@@ -136,7 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, max_st
     those with the smallest hashes of their id, and at most ``max_stems``
     stems kept.  Rows with a null id or label are left out.  The coefficients
     are learned from each half of the sample with the stems of the other half.
-    Without texts of both kinds, every score is that of an untrained model, 0.5.
+    Without texts of both kinds no stems are known.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     order = F.xxhash64("doc_id"), "doc_id"
@@ -144,11 +155,12 @@ def fit(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, max_st
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).alias("half")
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text", half)
     counts = _stem_counts(labelled).where("bad0 + bad1 >= 3").checkpoint()
+    totals = {h: (r[f"bad{h}"], r[f"n{h}"]) for r in counts.where("stem = ''").collect() for h in (0, 1)}
     rows = []
     for own, other in ((0, 1), (1, 0)):
-        taught = Grammar(_choose_stems(counts, F.col(f"bad{other}"), F.col(f"n{other}"), max_stems))
+        taught = Grammar(_choose_stems(counts, (other,), totals, max_stems))
         rows.append(labelled.where(f"half = {own}").select("toxic", _accounts(F.col("text"), taught).alias("x")).toPandas())
-    grammar = Grammar(_choose_stems(counts, F.col("bad0") + F.col("bad1"), F.col("n0") + F.col("n1"), max_stems))
+    grammar = Grammar(_choose_stems(counts, (0, 1), totals, max_stems))
     seen = pd.concat(rows)
     if seen["toxic"].nunique() == 2:
         x = np.stack(seen["x"].to_numpy())

@@ -43,5 +43,5 @@ def test_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     grammar = toxicity.fit(docs, labels)
-    assert {r[0] for r in docs.select(toxicity.score(F.col("text"), grammar)).collect()} == {0.5}
+    assert {r[0] for r in docs.select(toxicity.score(F.col("text"), grammar)).collect()} == {toxicity.UNMATCHED}
     assert docs.where("false").select(toxicity.score(F.col("text"), grammar)).count() == 0
