@@ -24,7 +24,11 @@ from tokenizers import Tokenizer
 from changelane.llm.storage import new_folder
 
 #: Known words of a worker; the cache starts anew beyond this size.
-CACHE = 600_000
+CACHE = 1_000_000
+PUNCTUATION = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
+#: Byte-level vocabularies write bytes that do not print as letters from U+0100 on, in order.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN)}
 #: Ranks of a length are counted in this many portions.
 PORTIONS = 64
 
@@ -36,12 +40,24 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return tokenizer, {}
 
 
-def _word_ids(tokenizer: Tokenizer, word: str) -> bytes:
-    """Ids of a text without blanks, as little-endian 32-bit numbers."""
-    if word.isascii() and word.isalpha():
-        parts = [word.lower()]
+def _word_ids(tokenizer: Tokenizer, word: str, known: dict[str, bytes]) -> bytes:
+    """Ids of a text without blanks, as little-endian 32-bit numbers.
+
+    Letters and the punctuation behind them never share a token, so they are
+    looked up on their own; anything else takes the tokenizer's own way.
+    """
+    core = word.rstrip(PUNCTUATION)
+    if core and core != word and core.isalpha():
+        ends = core, word[len(core) :]
+        for part in ends:
+            if part not in known:
+                known[part] = _word_ids(tokenizer, part, known)
+        return known[ends[0]] + known[ends[1]]
+    plain = word.lower() if word.isascii() else tokenizer.normalizer.normalize_str(word)
+    if plain.isalpha():
+        parts = [plain.encode().decode("latin-1").translate(BYTE_LETTERS)]
     else:
-        parts = [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))]
+        parts = [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
     ids = [t.id for p in parts for t in tokenizer.model.tokenize(p)]
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -53,7 +69,7 @@ def encoded(text: str, path: str) -> bytes:
     if len(known) > CACHE:
         known.clear()
     for word in set(words).difference(known):
-        known[word] = _word_ids(tokenizer, word)
+        known[word] = _word_ids(tokenizer, word, known)
     return b"".join(map(known.__getitem__, words))
 
 
