@@ -122,16 +122,18 @@ def next_event(
         F.col("_ne_kind") == 0
     )
 
-    # For hot keys: the first end of each sub-group, and of the next non-empty one.
+    # For hot keys: the first end of each sub-group, null where it has none, and of the next one that has any.
     firsts = (
-        u.where(F.col(HOT) & (F.col("_ne_kind") == 1))
+        u.where(F.col(HOT))
         .groupBy("_ne_key", SUB)
         .agg(F.min("_ne_end").alias("_first_end"))
     )
     following = firsts.select(
         F.col("_ne_key").alias("_fk"),
         F.col(SUB).alias("_fs"),
-        F.lead("_first_end").over(Window.partitionBy("_ne_key").orderBy(SUB)).alias("_later_end"),
+        F.first("_first_end", ignorenulls=True)
+        .over(Window.partitionBy("_ne_key").orderBy(SUB).rowsBetween(1, Window.unboundedFollowing))
+        .alias("_later_end"),
     )
     joined = local.join(
         F.broadcast(following),

@@ -77,3 +77,11 @@ def test_next_event_is_strict_and_split_safe(spark):
         later = [j * 5 for j in range(200) if j * 5 > i * 3]
         want = (min(later), f"x{min(later) // 5}") if later else None
         assert got.get(f"h{i}") == want
+
+
+def test_next_event_finds_ends_beyond_ranges_without_any(spark):
+    starts = spark.createDataFrame([("k", t) for t in range(100)], "c string, t long")
+    ends = spark.createDataFrame([("k", t, t) for t in range(1000, 1020)], "c string, t long, eid long")
+    for limit in (8, 30, 1000):
+        got = next_event(starts, ends, "c", "t", "t", ["eid"], max_group_rows=limit).collect()
+        assert sorted((r["t"], r["_next_eid"]) for r in got) == [(t, 1000) for t in range(100)]

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from changelane.sources.landing import LandingZone, ingest_folders
+from changelane.sources.landing import WELL_FORMED, LandingZone, ingest_folders
 from changelane.sources.tables import Warehouse
 
 # Made-up landing files for the test, including deliberately broken lines.
@@ -52,3 +52,9 @@ def test_accept_and_reject(spark):
     summary = ingest_folders(zone, wh).collect()
     assert [(r["table_name"], r["files"], r["rows_loaded"], r["rows_rejected"]) for r in summary] == [("things", 2, 5, 4)]
     assert wh.table("things").columns == ["_offset", "id", "name"]
+
+
+def test_very_long_fields_and_lines_are_matched(spark):
+    lines = ['"' + 'x""' * 50_000 + '"', ",".join(['"a"'] * 5_000), "y" * 100_000, '"' + "z" * 100_000]
+    rows = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+    assert {r.i: r.ok for r in rows.select("i", rows.line.rlike(WELL_FORMED).alias("ok")).collect()} == {0: True, 1: True, 2: True, 3: False}
