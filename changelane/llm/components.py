@@ -25,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if now == before or not now[0]:
             break
         before, links = now, _towards_least(links).checkpoint()
     ends = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()

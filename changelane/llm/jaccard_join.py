@@ -194,12 +194,16 @@ def similar_documents(
     placed = members.withColumn("met", F.count("*").over(Window.partitionBy("id"))).select("id", central.alias("central"))
     pairs = placed.where("id <> central").select(F.col("central").alias("a"), F.col("id").alias("b")).distinct()
     links = _similar(pairs, docs, nodes, words, percent).checkpoint()
-    placed = members.join(components(links), "id", "left").select("signature", "id", F.coalesce("component", "id").alias("component"))
+    linked = components(links)
+    placed = members.join(linked, "id", "left").select("signature", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.withColumn("least", F.min("component").over(group)).withColumn("most", F.max("component").over(group))
     still = apart.where("least < most").select("id", "component").distinct().join(nodes, "id").checkpoint()
     compared = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     further = _similar(_across(still, docs, words, percent).join(compared, ["a", "b"], "left_anti"), docs, nodes, words, percent)
-    everything = components(links.unionByName(further))
+    ends = [still.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
+    bridges = further.join(ends[0], "a").join(ends[1], "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+    merged = components(bridges).select(F.col("id").alias("component"), F.col("component").alias("merged"))
     node = described.join(equal, ["key", "check", "size"], "left").select("id", "size", F.coalesce("node", "id").alias("node"))
-    grouped = node.join(everything.withColumnRenamed("id", "node"), "node", "left")
-    return grouped.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
+    grouped = node.join(linked.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    whole = grouped.join(merged, "component", "left")
+    return whole.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("merged", "component").alias("component_id"))
