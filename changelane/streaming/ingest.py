@@ -12,20 +12,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changelane.sources.landing import (
-    FolderHeader,
     accepted_records,
-    align_to_table,
     classify,
     parse_header,
     qualified_root,
 )
 from changelane.sources.tables import Warehouse
 
+# Conditions that Spark reports for a folder without stored rows.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def landing_file_stream(spark: SparkSession, root: str) -> DataFrame:
     """New ``<folder>/*.csv`` files under ``root`` as numbered lines."""
@@ -72,11 +74,7 @@ class StreamingIngest:
             folder = r["folder"]
             cols = tuple(parse_header(r["_h"]["line"]))
             existing = self._existing_columns(spark, folder)
-            header = FolderHeader(folder, r["_h"]["file_path"], existing or cols)
-            parsed = classify(lines.where(F.col("folder") == folder), header.columns)
-            rows = accepted_records(parsed, header.columns)
-            if existing:
-                rows = align_to_table(rows, existing)
+            rows = accepted_records(classify(lines.where(F.col("folder") == folder)), existing or cols)
             rows.write.mode("overwrite").parquet(f"{self.table_path(folder)}/batch_id={batch_id}")
         files = lines.groupBy("folder", "file_path").agg(F.count(F.lit(1)).alias("lines"))
         files.write.mode("overwrite").parquet(f"{self.manifest_path()}/batch_id={batch_id}")
@@ -84,7 +82,9 @@ class StreamingIngest:
     def _existing_columns(self, spark: SparkSession, folder: str) -> tuple[str, ...] | None:
         try:
             cols = spark.read.parquet(self.table_path(folder)).columns
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() not in NO_TABLE:
+                raise
             return None
         return tuple(c for c in cols if c != "batch_id")
 

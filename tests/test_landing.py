@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from changelane.sources.landing import WELL_FORMED, LandingZone, ingest_folders
+from changelane.sources.landing import WELL_FORMED, LandingZone, header_drift, ingest_folders
 from changelane.sources.tables import Warehouse
 
 # Made-up landing files for the test, including deliberately broken lines.
@@ -58,3 +58,25 @@ def test_very_long_fields_and_lines_are_matched(spark):
     lines = ['"' + 'x""' * 50_000 + '"', ",".join(['"a"'] * 5_000), "y" * 100_000, '"' + "z" * 100_000]
     rows = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
     assert {r.i: r.ok for r in rows.select("i", rows.line.rlike(WELL_FORMED).alias("ok")).collect()} == {0: True, 1: True, 2: True, 3: False}
+
+
+def test_each_file_is_read_with_its_own_header(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    # Made-up files of one folder whose headers differ.
+    files = {
+        "p_1.csv": ["id,name", "1,ann"],
+        "p_2.csv": ["name,id", "bob,2", "eve"],
+        "p_3.csv": ["id,region,name", ',north,"c, ""d"""', "4,south,", "5,x"],
+        "p_4.csv": ["name", "fay"],
+    }
+    os.makedirs(os.path.join(root, "p"))
+    for name, lines in files.items():
+        with open(os.path.join(root, "p", name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="wh-"), "w"))
+    drift = {r["file_path"]: r for r in header_drift(LandingZone(spark, root), wh).collect()}
+    rows = {tuple(r) for r in wh.table("p").select("id", "name").collect()}
+    assert rows == {("1", "ann"), ("2", "bob"), (None, 'c, "d"'), ("4", None), (None, "fay")}
+    assert [(drift[f"p/{f}"]["rows_loaded"], drift[f"p/{f}"]["rows_rejected"]) for f in files] == [(1, 0), (1, 1), (2, 1), (1, 0)]
+    assert [drift[f"p/{f}"]["reordered"] for f in files] == [False, True, False, False]
+    assert drift["p/p_3.csv"]["added_columns"] == ["region"] and drift["p/p_4.csv"]["dropped_columns"] == ["id"]
