@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelane.plans import reports, traps
+from changelane.plans import activity, reports, traps
 from changelane.plans.pipeline import HiringPipeline
 from changelane.sources.raw import RawTables
 from changelane.sources.tables import Warehouse
@@ -288,3 +288,27 @@ def source_freshness(spark, source_dir):
 
 def validate_column_mapping(spark, source_dir):
     return reports.validate_column_mapping(raw(spark, source_dir).table("column_mapping"))
+
+
+# ---------------------------------------------------------------- activity
+def dim_date(spark, source_dir):
+    """The stored calendar with the interviews created per day and week."""
+    return activity.calendar_activity(stored_pipeline(spark, source_dir))
+
+
+def interview_cycle_time_by_type(spark, source_dir):
+    return activity.interview_cycle_time_by_type(stored_pipeline(spark, source_dir))
+
+
+def skill_subtree_interviews(spark, source_dir):
+    return activity.skill_subtree_interviews(stored_pipeline(spark, source_dir))
+
+
+def interview_report_table(spark, source_dir):
+    """The wide interview report, replaced on each run."""
+    p = stored_pipeline(spark, source_dir)
+    return p.warehouse.write_table(activity.interview_report_table(p), "interview_report_table")
+
+
+def interview_backlog_by_day(spark, source_dir):
+    return activity.interview_backlog_by_day(stored_pipeline(spark, source_dir))

@@ -27,6 +27,7 @@ from changelane.operators.mapping import apply_column_mapping, mapping_specs
 from changelane.operators.skew import DEFAULT_MAX_GROUP_ROWS
 from changelane.operators.taxonomy import root_rollup, walk_ancestors
 from changelane.operators.temporal import next_event, point_in_time_join
+from changelane.plans.activity import subtree_counts
 from changelane.plans.marts import MILESTONES
 from changelane.plans.pipeline import HiringPipeline
 from changelane.sources.raw import CHANGE_LOG_KEYS, RawTables
@@ -132,7 +133,7 @@ def normalize_status_values(raw: RawTables) -> DataFrame:
 
 def candidate_state_as_of(p: HiringPipeline, as_of: dt.datetime) -> DataFrame:
     """Every candidate's version valid at ``as_of`` (zoneless)."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     d = p.dim_candidate()
     return d.where(
         F.col("id").isNotNull() & (F.col("valid_from_datetime") <= at) & (at < F.col("valid_to_datetime"))
@@ -436,9 +437,9 @@ def source_freshness(raw: RawTables, as_of: dt.datetime | None = None) -> DataFr
         F.col("warn_after_days").isNotNull() | F.col("error_after_days").isNotNull()
     ).collect()
     at = (
-        F.lit(as_of).cast("timestamp_ntz")
+        F.lit(as_of.isoformat()).cast("timestamp_ntz")
         if as_of is not None
-        else F.current_timestamp().cast("timestamp_ntz")
+        else F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     )
     parts = []
     for r in sorted(rules, key=lambda r: r["source_table"]):
@@ -543,21 +544,6 @@ def skill_root_rollup(p: HiringPipeline) -> DataFrame:
 
 def skill_subtree_candidates(p: HiringPipeline) -> DataFrame:
     """Current candidates per skill, directly and including every skill beneath it."""
-    skills = p.dim_primary_skill().select("id").where(F.col("id").isNotNull())
-    cands = p.latest("stg_candidate").where(F.col("id").isNotNull())
-    direct = cands.groupBy(F.col("primary_skill_id").alias("id")).agg(
-        F.count_distinct(F.col("id")).alias("direct_candidates")
-    )
-    walk = skill_walk(p).select(F.col("node").alias("_skill"), F.col("ancestor").alias("id")).distinct()
-    # Every (candidate, ancestor skill) pair once: candidates meet the walk of their skill.
-    reach = cands.select(F.col("id").alias("_cand"), F.col("primary_skill_id").alias("_skill")).join(walk, "_skill")
-    subtree = reach.groupBy("id").agg(F.count_distinct("_cand").alias("subtree_candidates"))
-    return (
-        skills.join(direct, "id", "left")
-        .join(subtree, "id", "left")
-        .select(
-            "id",
-            F.coalesce("direct_candidates", F.lit(0)).cast("bigint").alias("direct_candidates"),
-            F.coalesce("subtree_candidates", F.lit(0)).cast("bigint").alias("subtree_candidates"),
-        )
-    )
+    candidates = p.latest("stg_candidate").where(F.col("id").isNotNull())
+    direct = candidates.groupBy(F.col("primary_skill_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    return subtree_counts(p.dim_primary_skill().where(F.col("id").isNotNull()), direct, "candidates")
