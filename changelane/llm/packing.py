@@ -29,48 +29,61 @@ PUNCTUATION = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 #: Byte-level vocabularies write bytes that do not print as letters from U+0100 on, in order.
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN)}
+#: Up to this letter, normalising only changes upper case to lower case, one letter at a time.
+LATIN = "\u00ff"
 #: Ranks of a length are counted in this many portions.
 PORTIONS = 64
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
-
-
-def _word_ids(tokenizer: Tokenizer, word: str, known: dict[str, bytes]) -> bytes:
-    """Ids of a text without blanks, as little-endian 32-bit numbers.
+class _Words(dict[str, bytes]):
+    """Ids of words, as little-endian 32-bit numbers, each encoded when it is first asked for.
 
     Letters and the punctuation behind them never share a token, so they are
     looked up on their own; anything else takes the tokenizer's own way.
     """
-    core = word.rstrip(PUNCTUATION)
-    if core and core != word and core.isalpha():
-        ends = core, word[len(core) :]
-        for part in ends:
-            if part not in known:
-                known[part] = _word_ids(tokenizer, part, known)
-        return known[ends[0]] + known[ends[1]]
-    plain = word.lower() if word.isascii() else tokenizer.normalizer.normalize_str(word)
-    if plain.isalpha():
-        parts = [plain.encode().decode("latin-1").translate(BYTE_LETTERS)]
-    else:
-        parts = [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
-    ids = [t.id for p in parts for t in tokenizer.model.tokenize(p)]
-    return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(PUNCTUATION)
+        if core and core != word and core.isalpha():
+            ids = self[core] + self[word[len(core) :]]
+        else:
+            ids = self._encoded(word)
+        self[word] = ids
+        return ids
+
+    def _encoded(self, word: str) -> bytes:
+        plain = word.lower() if word.isascii() or max(word) <= LATIN else self.tokenizer.normalizer.normalize_str(word)
+        if plain.isalpha():
+            parts = [plain if plain.isascii() else plain.encode().decode("latin-1").translate(BYTE_LETTERS)]
+        else:
+            parts = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
+        ids = [t.id for p in parts for t in self.tokenizer.model.tokenize(p)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def _known_words(path: str) -> _Words:
+    return _Words(path)
+
+
+def _lowered(text: str) -> str:
+    """A text in lower case where that is all that normalising does to it, so that fewer words differ."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
 
 
 def encoded(text: str, path: str) -> bytes:
     """Ids of a whole text for a tokenizer that drops white space, so that words can be encoded one by one."""
-    tokenizer, known = _tokenizer(path)
-    words = text.replace("\n", " ").split(" ")
+    known = _known_words(path)
     if len(known) > CACHE:
         known.clear()
-    for word in set(words).difference(known):
-        known[word] = _word_ids(tokenizer, word, known)
-    return b"".join(map(known.__getitem__, words))
+    return b"".join(map(known.__getitem__, _lowered(text).replace("\n", " ").split(" ")))
 
 
 def _pieces(text: Column, path: str, capacity: int, end_id: int) -> Column:
