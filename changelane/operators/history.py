@@ -49,11 +49,10 @@ def dedup_replays(
     order = [text_to_long(updated).desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in tie_break
     ]
-    w = Window.partitionBy(off).orderBy(*order)
+    # Rows without an offset are groups of their own.
+    w = Window.partitionBy(off, F.when(off.isNull(), F.monotonically_increasing_id())).orderBy(*order)
     ranked = df.withColumn("_replay_rank", F.row_number().over(w))
-    return ranked.where(
-        (F.col("_replay_rank") == 1) | off.isNull()
-    ).drop("_replay_rank")
+    return ranked.where(F.col("_replay_rank") == 1).drop("_replay_rank")
 
 
 def scd2_validity(
