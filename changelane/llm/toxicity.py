@@ -1,10 +1,13 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Small weighted acceptors read a clause word by word: one for insults, one each
-for threats, targets, negation and reported speech.  They are composed per
-clause: what an insult weighs goes to the account of the frame it stands in
-(aimed at somebody, negated, reported or bare), and a threat counts when it has
-a target.  A logistic model turns a text's accounts into a score.
+A lexicon turns every word of a clause into a symbol, and insults into a
+weight.  Three small transducers, composed into one, then read the symbols in
+order: negation and reported speech relabel what stands in their scope, and the
+last one notes targets and threats.  So what an insult weighs goes to the
+account of the frame it stands in (aimed at somebody, negated, reported or
+bare), and a threat counts when it has a target and is neither negated nor
+reported.  Every clause counts, also one that repeats another.  A logistic
+model turns a text's accounts into a score.
 
 The insult acceptor's stems and weights and the model's coefficients are
 learned from labelled texts; the other word lists are given.
@@ -15,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -27,9 +31,57 @@ THREATS = frozenset("kill hurt destroy beat shoot töten verletzen vernichten tu
 TARGETS = frozenset("you your he she they them him her du dich ihr euch sie tu toi vous il elle ils tú te usted ustedes él ella ellos".split())
 NEGATIONS = frozenset("not no never nobody isn't nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
 REPORTS = frozenset("said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
+CONTRASTS = frozenset("but aber sondern mais pero sino".split())
+ROLES = {"threat": THREATS, "target": TARGETS, "negation": NEGATIONS, "report": REPORTS, "contrast": CONTRASTS, "comma": {","}}
 CLAUSE_END = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-#: A text's accounts: insult weight per frame, threats, root of its distinct words, weight per word, logarithm of the weight.
+TOKEN = re.compile(rf"{WORD.pattern}|,")
+
+# Transducers: state -> symbol read -> (next state, symbol written, or "" for the one read).  "*" stands for all
+# other symbols; without it they leave the state as it is.  The first state is the one before a clause.
+#: Reaches to the end of the clause, or to a contrast or comma after which something else than a list of insults goes on.
+NEGATION = {
+    "plain": {"negation": ("negated", "")},
+    "negated": {"insult": ("negated", "negated"), "threat": ("negated", "word"), "comma": ("comma", ""), "contrast": ("plain", "")},
+    "comma": {"insult": ("negated", "negated"), "negation": ("negated", ""), "comma": ("comma", ""), "word": ("item", ""), "*": ("plain", "")},
+    "item": {"insult": ("negated", "negated"), "negation": ("negated", ""), "comma": ("comma", ""), "*": ("plain", "")},
+}
+#: Follows the verb, to the clause's end or to a contrast with a new subject; "..., he said" closes a report of all before it.
+REPORT = {
+    "own": {"report": ("reported", ""), "comma": ("comma", "")},
+    "comma": {"report": ("reported", "close"), "comma": ("comma", ""), "word": ("subject", ""), "target": ("subject", ""), "*": ("own", "")},
+    "subject": {"report": ("reported", "close"), "comma": ("comma", ""), "*": ("own", "")},
+    "reported": {"insult": ("reported", "reported"), "threat": ("reported", "word"), "contrast": ("contrast", "")},
+    "contrast": {"target": ("own", ""), "insult": ("reported", "reported"), "threat": ("reported", "word"), "*": ("reported", "")},
+}
+#: Ends in a state that says whether the clause has a target, a threat or both.
+AIM = {
+    "": {"target": ("target", ""), "threat": ("threat", "")},
+    "target": {"threat": ("both", "")},
+    "threat": {"target": ("both", ""), "close": ("", "")},
+    "both": {"close": ("target", "")},
+}
+
+
+def _composed(*transducers: dict[str, dict[str, tuple[str, str]]]) -> dict[tuple[str, ...], dict[str, tuple[tuple[str, ...], str]]]:
+    """One transducer that does what the given ones do when each reads what the one before it writes."""
+    arcs: dict[tuple[str, ...], dict[str, tuple[tuple[str, ...], str]]] = {}
+    for states in product(*transducers):
+        arcs[states] = {}
+        for symbol in ("word", "insult", *ROLES):
+            after, tape = [], symbol
+            for transducer, state in zip(transducers, states, strict=True):
+                moves = transducer[state]
+                state, written = moves.get(tape) or moves.get("*") or (state, "")
+                after.append(state)
+                tape = written or tape
+            arcs[states][symbol] = tuple(after), tape
+    return arcs
+
+
+CLAUSE = _composed(NEGATION, REPORT, AIM)
+START = next(iter(CLAUSE))
+#: A text's accounts: insult weight per frame, threats, root of its number of words, weight per word, logarithm of the weight.
 ACCOUNTS = ("bare", "aimed", "negated", "reported", "threats", "words", "density", "logged")
 STEMS = range(4, 13)
 #: The most that a text without any insult or threat scores, whatever its length.
@@ -50,26 +102,39 @@ class Grammar:
         whole = f"{word} "
         return next((self.stems[whole[:n]] for n in range(min(len(whole), STEMS[-1]), 2, -1) if whole[:n] in self.stems), 0.0)
 
-    def accounts(self, text: str, known: dict[str, float]) -> list[float]:
+    def symbols(self, word: str) -> tuple[tuple[str, ...], float]:
+        """What the clause's transducer reads for a word, and the word's weight as an insult."""
+        weight = self.insult(word)
+        roles = [role for role, words in ROLES.items() if word in words] + ["insult"] * (weight > 0)
+        return tuple(roles or ["word"]), weight
+
+    def accounts(self, text: str, known: dict[str, tuple[tuple[str, ...], float]]) -> list[float]:
         totals = dict.fromkeys(ACCOUNTS, 0.0)
-        seen: set[str] = set()
-        for clause in dict.fromkeys(CLAUSE_END.split(text.lower())):
-            words = set(WORD.findall(clause))
-            fresh = words - seen
-            seen |= fresh
-            weight = 0.0
-            for word in fresh:
-                found = known.get(word)
-                if found is None:
-                    found = known[word] = self.insult(word)
-                weight += found
-            if weight:
-                frame = "negated" if words & NEGATIONS else "reported" if words & REPORTS else "aimed" if words & TARGETS else "bare"
-                totals[frame] += weight
-            if words & THREATS and words & TARGETS:
-                totals["threats"] += 1
+        n_words = 0
+        for clause in CLAUSE_END.split(text.lower()):
+            tokens = TOKEN.findall(clause)
+            n_words += len(tokens) - tokens.count(",")
+            for token in tokens:
+                if token not in known:
+                    known[token] = self.symbols(token)
+            read = [known[token] for token in tokens]
+            if not any(weight or symbols[0] == "threat" for symbols, weight in read):
+                continue
+            state, held = START, {"insult": 0.0, "negated": 0.0, "reported": 0.0}
+            for symbols, weight in read:
+                for symbol in symbols:
+                    state, written = CLAUSE[state][symbol]
+                    if written in held:
+                        held[written] += weight
+                    elif written == "close":
+                        held["reported"] += held["insult"]
+                        held["insult"] = 0.0
+            totals["aimed" if state[-1] in ("target", "both") else "bare"] += held["insult"]
+            totals["negated"] += held["negated"]
+            totals["reported"] += held["reported"]
+            totals["threats"] += state[-1] == "both"
         insults = sum(totals[f] for f in ACCOUNTS[:4])
-        totals |= {"words": np.sqrt(len(seen)), "density": insults / (len(seen) + 20), "logged": np.log1p(insults)}
+        totals |= {"words": np.sqrt(n_words), "density": insults / (n_words + 20), "logged": np.log1p(insults)}
         return list(totals.values())
 
     def score(self, accounts: np.ndarray) -> np.ndarray:
@@ -82,7 +147,7 @@ def _accounts(text: Column, grammar: Grammar) -> Column:
     @F.arrow_udf("array<double>")
     def account(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            known: dict[str, float] = {}
+            known: dict[str, tuple[tuple[str, ...], float]] = {}
             yield pa.array([grammar.accounts(t.as_py() or "", known) for t in texts], pa.list_(pa.float64()))
 
     return account(text)
@@ -175,7 +240,7 @@ def score(text: Column, grammar: Grammar) -> Column:
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            known: dict[str, float] = {}
+            known: dict[str, tuple[tuple[str, ...], float]] = {}
             accounts = [grammar.accounts(t.as_py() or "", known) for t in texts]
             yield pa.array(grammar.score(np.array(accounts).reshape(-1, len(ACCOUNTS))))
 

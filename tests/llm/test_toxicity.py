@@ -39,6 +39,21 @@ def test_frames_keep_separate_accounts():
     assert accounts("They will hurt you")["threats"] == 1 and accounts("It did hurt")["threats"] == 0
 
 
+def test_words_are_read_in_order_and_every_clause_counts():
+    """Made-up sentences about an invented insult."""
+    grammar = toxicity.Grammar({"grumpf": 2.0})
+    frames = lambda text: {k: v for k, v in zip(toxicity.ACCOUNTS[:5], grammar.accounts(text, {}), strict=False) if v}
+    assert frames("Not sure why, but you are a grumpf") == {"aimed": 2}
+    assert frames("He is not here, you grumpf") == {"aimed": 2}
+    assert frames("You are not a grumpf, a grumpf or grumpf") == {"negated": 6}
+    assert frames("He said grumpf. You grumpf.") == {"reported": 2, "aimed": 2}
+    assert frames("You grumpf, she said") == {"reported": 2}
+    assert frames("She said it, but you are a grumpf") == {"aimed": 2}
+    assert frames("You grumpf. You grumpf. You grumpf grumpf!") == {"aimed": 8}
+    assert frames("I will hurt you. I will hurt you.") == {"threats": 2}
+    assert frames("I will not hurt you. He said I hurt you") == {}
+
+
 def test_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
