@@ -2,8 +2,9 @@
 
 Each paragraph earns points for length and commas, discounted by the share of
 its characters inside links.  Its parent gets them whole and its grandparent
-half.  The element with most points is the article; siblings that score like it
-belong to it.  Elements that never hold article text, by tag or by the names in
+half.  The element with most points lies in the article.  An article or main element
+around it is taken whole; without one, everything beside the element and beside
+those around it belongs to the text unless it is mostly links.  Elements that never hold article text, by tag or by the names in
 their class and id, are left out from the start.
 """
 
@@ -29,8 +30,10 @@ PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcap
 #: Start tags that end an open paragraph of the same kind.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 SPACE = re.compile(r"\s+")
-#: Share of the best score from which a sibling belongs to the article.
-SIBLING = 0.2
+#: Elements that hold a whole article, the surest first.
+FRAMES = ("article", "main")
+#: Share of its characters inside links from which something beside the article is a list of links.
+LINKED = 0.5
 
 
 @dataclass(eq=False)
@@ -40,14 +43,15 @@ class Element:
     skipped: bool
     points: float = 0.0
 
-    def within(self, others: set[Element]) -> bool:
-        node: Element | None = self
-        while node and node not in others:
-            node = node.parent
-        return node is not None
+    def path(self) -> list[Element]:
+        """The element and all around it, from the inside."""
+        nodes = [self]
+        while nodes[-1].parent:
+            nodes.append(nodes[-1].parent)
+        return nodes
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
     owner: Element
     parts: list[str] = field(default_factory=list)
@@ -119,9 +123,38 @@ def main_text(html: str) -> str:
                 node = node.parent
     if not scored:
         return ""
-    best = max(scored, key=lambda e: e.points)
-    chosen = {best} | {e for e in scored if e.parent is best.parent and best.parent and e.points >= SIBLING * best.points}
-    return "\n".join(text for block, text in blocks if block.owner.within(chosen))
+    return "\n".join(text for _, text in _article(blocks, max(scored, key=lambda e: e.points)))
+
+
+def _article(blocks: list[tuple[Block, str]], best: Element) -> list[tuple[Block, str]]:
+    """The blocks that belong to the same article as the best element."""
+    around = best.path()
+    whole = next((e for tag in FRAMES for e in reversed(around) if e.tag == tag), best)
+    around = dict.fromkeys(around[around.index(whole) :])
+    branches: dict[Element, Element] = {}
+
+    def branch(node: Element) -> Element:
+        """The outermost element around a node that isn't around the article as well."""
+        passed = []
+        while node not in around and node not in branches and node.parent:
+            passed.append(node)
+            node = node.parent
+        top = branches.get(node) or (passed[-1] if passed and node is not whole else node)
+        branches.update(dict.fromkeys(passed, top))
+        return top
+
+    places: list[Element | Block] = []
+    sizes: dict[Element | Block, list[int]] = {}
+    for block, text in blocks:
+        top = branch(block.owner)
+        places.append(block if top in around and top is not whole else top)
+        size = sizes.setdefault(places[-1], [0, 0])
+        size[0] += len(text)
+        size[1] += block.linked
+    kept = {p for p, (length, linked) in sizes.items() if p is whole or linked < LINKED * length}
+    if whole.tag in FRAMES:
+        kept = {p for p in kept if p is whole or isinstance(p, Element) and p.tag == whole.tag and p.parent is whole.parent}
+    return [b for b, place in zip(blocks, places, strict=True) if place in kept]
 
 
 def extracted(html: Column) -> Column:

@@ -25,6 +25,18 @@ def test_siblings_without_article_tag():
     assert main_text(page(parts)) == "\n".join([LONG.strip()] * 2)
 
 
+def test_nested_articles_are_whole():
+    text = LONG.strip()
+    inner = f"<h1>Head</h1><p>Lead.</p><div><p>{LONG}</p><p>{LONG}</p></div><section><h2>More</h2><p>Short.</p></section>"
+    whole = f"Head\nLead.\n{text}\n{text}\nMore\nShort."
+    links = "<ul><li><a href='/1'>One link</a></li><li><a href='/2'>Another</a></li></ul>"
+    assert main_text(page(f"<article>{inner}</article>{links}")) == whole
+    assert main_text(page(f"<article><header><h1>Top</h1></header><div>{inner}</div></article>")) == f"Top\n{whole}"
+    assert main_text(page(f"<div>{inner}{links}</div>")) == whole
+    assert main_text(page(f"{links}<div>Bare lead<div>{inner}</div></div>")) == f"Bare lead\n{whole}"
+    assert main_text(page(f"<article>{inner}</article><article><p>Next.</p></article>")) == f"{whole}\nNext."
+
+
 def test_short_broken_and_empty_pages(spark):
     assert main_text(page("<article><p>Hi.</p></article>")) == "Hi."
     assert main_text("<article><p>Hi &am") == "Hi &am"
