@@ -2,10 +2,13 @@
 
 Each paragraph earns points for length and commas, discounted by the share of
 its characters inside links.  Its parent gets them whole and its grandparent
-half.  The element with most points lies in the article.  An article or main element
-around it is taken whole; without one, everything beside the element and beside
-those around it belongs to the text unless it is mostly links.  Elements that never hold article text, by tag or by the names in
-their class and id, are left out from the start.
+half.  The element with most points lies in the article.  An article or main
+element around it is taken whole; without one, everything beside the element
+and beside those around it belongs to the text unless it is mostly links.
+Elements that never hold article text are left out first: by tag, or by a name
+that is their role, id or one of their classes.  A name says nothing about
+elements that frame a page or article, nor about one with most of the page's
+text, unless an article stands elsewhere on the page.
 """
 
 from __future__ import annotations
@@ -36,11 +39,18 @@ FRAMES = ("article", "main")
 LINKED = 0.5
 
 
+#: Elements that are never left out because of a name.
+FRAMING = frozenset(("html", "body", *FRAMES))
+
+
 @dataclass(eq=False)
 class Element:
     tag: str
     parent: Element | None
     skipped: bool
+    #: The elements from here outwards whose names speak against them.
+    named: tuple[Element, ...] = ()
+    framed: bool = False
     points: float = 0.0
 
     def path(self) -> list[Element]:
@@ -54,9 +64,16 @@ class Element:
 @dataclass(eq=False)
 class Block:
     owner: Element
-    parts: list[str] = field(default_factory=list)
+    #: Pieces of text, each with the element that holds it and whether it is inside a link.
+    parts: list[tuple[str, Element, bool]] = field(default_factory=list)
     linked: int = 0
 
+    def text(self, dropped: set[Element]) -> str:
+        """The text outside dropped elements, white space as one blank; counts its characters inside links."""
+        parts = [p for p in self.parts if dropped.isdisjoint(p[1].named)] if dropped else self.parts
+        self.linked = sum(len(data) for data, _, linked in parts if linked)
+        return SPACE.sub(" ", "".join([data for data, _, _ in parts])).strip()
+
 
 class _Page(HTMLParser):
     def __init__(self) -> None:
@@ -85,10 +102,13 @@ class _Page(HTMLParser):
                 if self.open[place].tag not in INLINE and self.open[place].tag not in PARAGRAPHS:
                     break
         if tag not in VOID:
+            around = self.open[-1]
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            own = tag in SKIPPED or bool(names) and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            page_header = tag == "header" and not any(e.tag in ("article", "main") for e in self.open)
-            self.open.append(Element(tag, self.open[-1], own or page_header or self.open[-1].skipped))
+            page_header = tag == "header" and not around.framed
+            element = Element(tag, around, tag in SKIPPED or page_header or around.skipped, around.named, around.framed or tag in FRAMES)
+            if names and tag not in FRAMING and not SKIPPED_NAMES.isdisjoint(names.split()):
+                element.named = (element, *around.named)
+            self.open.append(element)
             self.links += tag == "a"
         if tag not in INLINE:
             self._new_block()
@@ -102,8 +122,20 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].skipped:
-            self.blocks[-1].parts.append(data)
-            self.blocks[-1].linked += len(data) if self.links else 0
+            self.blocks[-1].parts.append((data, self.open[-1], self.links > 0))
+
+
+def _misplaced(blocks: list[Block]) -> set[Element]:
+    """The elements to leave out because of their names."""
+    sizes: dict[Element, int] = {}
+    total, article = 0, False
+    for data, element, linked in (p for b in blocks for p in b.parts):
+        size = 0 if linked else len(data.strip())
+        total += size
+        article |= size > 0 and element.framed and not element.named
+        for e in element.named:
+            sizes[e] = sizes.get(e, 0) + size
+    return {e for e, size in sizes.items() if article or 2 * size <= total}
 
 
 def main_text(html: str) -> str:
@@ -111,7 +143,8 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    blocks = [(b, text) for b in page.blocks if (text := SPACE.sub(" ", "".join(b.parts)).strip())]
+    dropped = _misplaced(page.blocks)
+    blocks = [(b, text) for b in page.blocks if (text := b.text(dropped))]
     scored: dict[Element, None] = {}
     for block, text in blocks:
         points = (1 + text.count(",") + len(text) / 100) * (1 - min(1.0, block.linked / len(text)))

@@ -37,6 +37,21 @@ def test_nested_articles_are_whole():
     assert main_text(page(f"<article>{inner}</article><article><p>Next.</p></article>")) == f"{whole}\nNext."
 
 
+def test_names_that_say_nothing_about_the_text():
+    text = LONG.strip()
+    article = f"<p>{LONG}</p><p>Short.</p>"
+    for start, end in (
+        ("<body class='has-sidebar'><div>", "</div>"),
+        ("<body class='sidebar'><div>", "</div>"),
+        ("<body><div class='content no-sidebar'>", "</div>"),
+        ("<body><div class='content sidebar'>", "</div>"),
+        ("<body><main id='social'>", "</main>"),
+        ("<body><article class='post comments'>", "</article>"),
+    ):
+        assert main_text(f"{start}{article}<div class='big ad'>Buy <b>this</b></div>{end}") == f"{text}\nShort.", start
+    assert main_text(f"<article><p>One <span class='ad'>buy</span>two</p></article><div class='comments'>{article}</div>") == "One two"
+
+
 def test_short_broken_and_empty_pages(spark):
     assert main_text(page("<article><p>Hi.</p></article>")) == "Hi."
     assert main_text("<article><p>Hi &am") == "Hi &am"
