@@ -4,16 +4,19 @@ Some kinds have a form that proves them: mail addresses, network addresses,
 payment cards and phone numbers.  These are the seeds.  Other identifiers, such
 as account numbers, only look like codes; what gives them away is the wording
 before them.  So the words before seeds become patterns, and a graph links
-patterns with the values they precede, over all documents.  Scores spread over
-it for a few rounds: a pattern is as good as the values it precedes, a value as
-good as the best pattern before it.  Codes behind patterns with a high score
-are reported as well, under the kind of the seeds that the pattern precedes.
+patterns with the values they precede, over all documents.  A pattern is as good
+as the share of its places that personal data follow; other codes and ordinary
+words count against it.  Codes behind a good pattern are known from then on and
+may lead to more patterns in the next round, but never speak for the pattern
+that made them known.  They are reported under the kind that the pattern
+mostly precedes.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +34,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Something that looks like a code: a run of letters, digits and joiners with at least five digits.
 CODE = re.compile(r"(?<![\w./-])(?=[A-Za-z_./-]{0,40}[0-9])[\w./-]{6,64}(?![\w./-])")
 BEFORE = re.compile(r"(\S+)\s+(\S+)[\s\"'(]*\Z")
+#: Slots for the hashes of patterns; bounds what every task needs to know of them.
+SLOTS = 1 << 22
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.string()), ("value", pa.string())])
 SPAN_SQL = "array<struct<kind:string,start:long,end:long,pattern:string,value:string>>"
 
@@ -98,31 +103,55 @@ def _found(text: Column) -> Column:
     return find(text)
 
 
-def _good_patterns(mentions: DataFrame, rounds: int, least_score: float, least_seeds: int) -> DataFrame:
+def _places(text: Column, slots: bytes) -> Column:
+    """The patterns in a text that any word follows, once per place, if their hash has a slot."""
+
+    @F.arrow_udf("array<string>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = []
+            for t in texts:
+                words = re.sub(r"[0-9]+", "0", (t.as_py() or "").lower()).split()
+                pairs = map(" ".join, zip(words, words[1:-1], strict=False))
+                found.append([p for p in pairs if slots[crc32(p.encode()) % SLOTS]])
+            yield pa.array(found, pa.list_(pa.string()))
+
+    return find(text)
+
+
+def _good_patterns(mentions: DataFrame, text: DataFrame, rounds: int, least_score: float, least_seeds: int) -> DataFrame:
     """(pattern, kind): wordings that nearly always precede personal data."""
-    edges = mentions.where("pattern IS NOT NULL").groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    per_pattern = edges.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind", True).alias("pattern_kind"))
-    edges = edges.join(per_pattern.where(F.col("seeds") >= least_seeds), "pattern").checkpoint()
-    seed = F.when(F.col("kind").isNotNull(), 1.0)
-    scored = edges.withColumn("score", F.coalesce(seed, F.lit(0.0)))
+    edges = mentions.where("pattern IS NOT NULL").groupBy("pattern", "value").agg(F.max("kind").alias("seed"), F.count("*").alias("n"))
+    per_pattern = edges.groupBy("pattern").agg(F.count("*").alias("n_values"), F.sum("n").alias("n_found")).where(F.col("n_values") >= least_seeds).checkpoint()
+    slots = bytearray(SLOTS)
+    for slot in per_pattern.select((F.crc32("pattern") % SLOTS).alias("slot")).distinct().toArrow()["slot"].to_numpy():
+        slots[slot] = 1
+    places = text.select(F.explode(_places(F.col("text"), bytes(slots))).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("n_places"))
+    totals = per_pattern.join(places, "pattern", "left").select("pattern", "n_found", F.greatest("n_found", "n_places").alias("total"))
+    edges = edges.join(totals.where(F.col("n_found") >= least_score * F.col("total")), "pattern").drop("n_found").checkpoint()
+    good = edges.select("pattern", F.col("seed").alias("kind")).where("false")
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("pattern_score"))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("pattern_score").alias("value_score"))
-        scored = edges.join(values, "value").withColumn("score", F.coalesce(seed, F.col("value_score"))).checkpoint()
-    good = scored.groupBy("pattern").agg(F.avg("score").alias("score"), F.first("pattern_kind").alias("kind"))
-    return good.where(F.col("score") >= least_score).select("pattern", "kind")
+        marked = edges.join(good, "pattern", "left")
+        by_value = marked.groupBy("value").agg(F.count("kind").alias("n_good"), F.mode("kind", True).alias("value_kind"))
+        others = F.col("n_good") - F.col("kind").isNotNull().cast("int")
+        known = F.coalesce("seed", F.when(others > 0, F.col("value_kind")))
+        judged = marked.join(by_value, "value").select("pattern", "n", "total", known.alias("known"))
+        score = F.sum(F.when(F.col("known").isNotNull(), F.col("n")).otherwise(0)) / F.first("total")
+        scored = judged.groupBy("pattern").agg(score.alias("score"), F.count("known").alias("n_known"), F.mode("known", True).alias("kind"))
+        good = scored.where((F.col("score") >= least_score) & (F.col("n_known") >= least_seeds)).select("pattern", "kind").checkpoint()
+    return good
 
 
 def find_personal_data(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3, least_score: float = 0.6, least_seeds: int = 3
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3, least_score: float = 0.8, least_seeds: int = 3
 ) -> DataFrame:
     """(id_col, text_hash, base, spans): where each document holds personal data.
 
     ``base`` has the spans that their form proves, ``spans`` these and the ones
     found by context; both are arrays of (start, order, end, kind), in code
     points, end exclusive, sorted by start and kind.  A pattern counts when it
-    precedes at least ``least_seeds`` different seeds and scores
-    ``least_score``.  Each row gives one row; null and empty texts have no
+    precedes at least ``least_seeds`` different known values and these follow it
+    in at least ``least_score`` of its places.  Each row gives one row; null and empty texts have no
     spans.  ``text_hash`` tells texts apart where ids repeat.
     """
     spark = docs.sparkSession
@@ -131,7 +160,7 @@ def find_personal_data(
     docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), _found(text).alias("found")).write.parquet(folder)
     rows = spark.read.parquet(folder)
     mentions = rows.where(F.size("found") > 0).select("id", "text_hash", F.inline("found"))
-    good = _good_patterns(mentions, rounds, least_score, least_seeds)
+    good = _good_patterns(mentions, docs.select(text.alias("text")), rounds, least_score, least_seeds)
     span = lambda start, end, kind: F.struct(start.alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), kind).alias("order"), end.alias("end"), kind.alias("kind"))
     codes = mentions.where("kind IS NULL").drop("kind").join(good, "pattern")
     more = codes.groupBy("id", "text_hash").agg(F.collect_set(span(F.col("start"), F.col("end"), F.col("kind"))).alias("more"))
