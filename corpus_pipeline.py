@@ -37,17 +37,26 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     return judged.where("kept").select(docs.columns)
 
 
+def _with_hash(docs: DataFrame) -> DataFrame:
+    """The documents with a hash that tells texts apart where ids are null or repeat."""
+    return docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id; rows without an id go."""
-    groups = jaccard_join.similar_documents(docs, words=5, percent=80)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of each group of similar texts, keep one row: that with the smallest id, or one without an id if none has any."""
+    hashed = _with_hash(docs)
+    groups = jaccard_join.similar_documents(hashed, words=5, percent=80, id_col="text_hash").select("text_hash", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_hash")).alias("first")
+    kept = hashed.select("doc_id", "text_hash").join(groups, "text_hash").groupBy("component_id").agg(first).select("first.doc_id", "first.text_hash")
+    same = F.expr("d.doc_id <=> k.doc_id AND d.text_hash = k.text_hash")
+    return hashed.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data in the texts by the name of its kind."""
     found = pii.find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", "text_hash", "spans").dropDuplicates(["doc_id", "text_hash"])
-    marked = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit("")))).join(found, ["doc_id", "text_hash"], "left")
+    same = F.expr("d.doc_id <=> f.doc_id AND d.text_hash = f.text_hash")
+    marked = _with_hash(docs).alias("d").join(found.alias("f"), same, "left").select("d.*", "f.spans")
     text = pii.masked(F.col("text"), F.col("spans"))
     return marked.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

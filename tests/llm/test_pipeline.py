@@ -30,3 +30,16 @@ def test_stages_on_made_up_documents(spark, tmp_path):
     assert ids[1] - ids[2] == {300, 303}
     assert ids[2] == ids[3] == ids[4]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_rows_with_null_or_repeated_ids_are_compared_and_masked(spark):
+    """Made-up texts and mail addresses."""
+    rng = random.Random(9)
+    prose = lambda: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(3, 9))) for _ in range(60))
+    a, b, c, d = (f"{prose()} a.b@mail.example" for _ in range(4))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, d), (8, c + " more"), (9, b)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").checkpoint()
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (9, b), (7, c), (7, d)} and kept.count() == 4
+    masked = corpus_pipeline.mask_personal_data(spark, kept, "").collect()
+    assert len(masked) == 4 and all(r.text.endswith(" <email>") for r in masked)
