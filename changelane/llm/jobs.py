@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelane.llm import bpe, html_text, jaccard_join, license_scan, packing, pii, quality, topk, toxicity, warc
+from changelane.llm import bpe, decontamination, divergence, html_text, jaccard_join, license_scan, packing, pii, quality, resampling, topk, toxicity, warc
 from changelane.llm.storage import new_folder
 
 
@@ -101,3 +101,27 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, source_dir, "pages").select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those that look most like the benchmark's texts."""
+    return resampling.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the words of each language's sources differ, and which words make the difference."""
+    return divergence.source_divergence(_table(spark, source_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items."""
+    found = decontamination.find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_hit")
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit,
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
