@@ -3,12 +3,13 @@
 Each paragraph earns points for length and commas, discounted by the share of
 its characters inside links.  Its parent gets them whole and its grandparent
 half.  The element with most points lies in the article.  An article or main
-element around it is taken whole; without one, everything beside the element
-and beside those around it belongs to the text unless it is mostly links.
-Elements that never hold article text are left out first: by tag, or by a name
-that is their role, id or one of their classes.  A name says nothing about
-elements that frame a page or article, nor about one with most of the page's
-text, unless an article stands elsewhere on the page.
+element around it is taken whole and alone, as other articles beside it tease
+other stories; without one, everything beside the element and beside those
+around it belongs to the text unless it is mostly links.  Elements that never
+hold article text are left out first: by tag, or by a name in their role, id or
+classes.  Neither a name nor being a form says anything about elements that
+frame a page or article, nor about one with most of the page's text, unless an
+article stands elsewhere on the page.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SKIPPED = frozenset("script style noscript template head title nav footer aside form button select textarea menu iframe svg object dialog".split())
+SKIPPED = frozenset("script style noscript template head title nav footer aside button select textarea menu iframe svg object dialog".split())
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement banner sponsored promo cookie cookies consent notice popup modal newsletter subscribe nav navbar navigation "
     "menu breadcrumb breadcrumbs sidebar footer comments comment disqus respond share social related header masthead".split()
 )
+#: Of these, the ones that speak against an element as a part of a longer name too, such as comment-list or siteFooter.
+SKIPPED_PARTS = frozenset("advert advertisement banner sponsored cookie cookies consent newsletter navbar breadcrumb breadcrumbs sidebar footer comments comment disqus".split())
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcaption".split())
@@ -48,8 +52,8 @@ class Element:
     tag: str
     parent: Element | None
     skipped: bool
-    #: The elements from here outwards whose names speak against them.
-    named: tuple[Element, ...] = ()
+    #: The nearest element from here outwards with a name that speaks against it.
+    doubted: Element | None = None
     framed: bool = False
     points: float = 0.0
 
@@ -70,7 +74,7 @@ class Block:
 
     def text(self, dropped: set[Element]) -> str:
         """The text outside dropped elements, white space as one blank; counts its characters inside links."""
-        parts = [p for p in self.parts if dropped.isdisjoint(p[1].named)] if dropped else self.parts
+        parts = [p for p in self.parts if p[1].doubted not in dropped] if dropped else self.parts
         self.linked = sum(len(data) for data, _, linked in parts if linked)
         return SPACE.sub(" ", "".join([data for data, _, _ in parts])).strip()
 
@@ -80,6 +84,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", None, False)]
         self.links = 0
+        self.doubted: list[Element] = []
         self.blocks = [Block(self.open[0])]
 
     def _new_block(self) -> None:
@@ -103,11 +108,12 @@ class _Page(HTMLParser):
                     break
         if tag not in VOID:
             around = self.open[-1]
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+            names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
             page_header = tag == "header" and not around.framed
-            element = Element(tag, around, tag in SKIPPED or page_header or around.skipped, around.named, around.framed or tag in FRAMES)
-            if names and tag not in FRAMING and not SKIPPED_NAMES.isdisjoint(names.split()):
-                element.named = (element, *around.named)
+            element = Element(tag, around, tag in SKIPPED or page_header or around.skipped, around.doubted, around.framed or tag in FRAMES)
+            if tag == "form" or (names and tag not in FRAMING and any(map(_speaks_against, names))):
+                element.doubted = element
+                self.doubted.append(element)
             self.open.append(element)
             self.links += tag == "a"
         if tag not in INLINE:
@@ -125,17 +131,34 @@ class _Page(HTMLParser):
             self.blocks[-1].parts.append((data, self.open[-1], self.links > 0))
 
 
-def _misplaced(blocks: list[Block]) -> set[Element]:
+def _speaks_against(name: str) -> bool:
+    """Whether a role, id or class is that of something beside an article."""
+    if name.lower() in SKIPPED_NAMES:
+        return True
+    parts = [p.lower() for p in NAME_PART.findall(name)]
+    return parts[:1] not in (["has"], ["no"], ["with"], ["without"]) and not SKIPPED_PARTS.isdisjoint(parts)
+
+
+def _misplaced(page: _Page) -> set[Element]:
     """The elements to leave out because of their names."""
-    sizes: dict[Element, int] = {}
+    sizes = dict.fromkeys(page.doubted, 0)
     total, article = 0, False
-    for data, element, linked in (p for b in blocks for p in b.parts):
+    for data, element, linked in (p for b in page.blocks for p in b.parts):
         size = 0 if linked else len(data.strip())
         total += size
-        article |= size > 0 and element.framed and not element.named
-        for e in element.named:
-            sizes[e] = sizes.get(e, 0) + size
-    return {e for e, size in sizes.items() if article or 2 * size <= total}
+        if element.doubted:
+            sizes[element.doubted] += size
+        else:
+            article |= size > 0 and element.framed
+    outer = {e: e.parent and e.parent.doubted for e in page.doubted}
+    for e in reversed(page.doubted):
+        if outer[e]:
+            sizes[outer[e]] += sizes[e]
+    dropped: set[Element] = set()
+    for e in page.doubted:
+        if article or 2 * sizes[e] <= total or outer[e] in dropped:
+            dropped.add(e)
+    return dropped
 
 
 def main_text(html: str) -> str:
@@ -143,7 +166,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    dropped = _misplaced(page.blocks)
+    dropped = _misplaced(page)
     blocks = [(b, text) for b in page.blocks if (text := b.text(dropped))]
     scored: dict[Element, None] = {}
     for block, text in blocks:
@@ -186,7 +209,7 @@ def _article(blocks: list[tuple[Block, str]], best: Element) -> list[tuple[Block
         size[1] += block.linked
     kept = {p for p, (length, linked) in sizes.items() if p is whole or linked < LINKED * length}
     if whole.tag in FRAMES:
-        kept = {p for p in kept if p is whole or isinstance(p, Element) and p.tag == whole.tag and p.parent is whole.parent}
+        kept &= {whole}
     return [b for b, place in zip(blocks, places, strict=True) if place in kept]
 
 

@@ -1,5 +1,7 @@
 """Made-up pages with known articles."""
 
+from time import process_time
+
 from pyspark.sql import functions as F
 
 from changelane.llm.html_text import extracted, main_text
@@ -34,7 +36,30 @@ def test_nested_articles_are_whole():
     assert main_text(page(f"<article><header><h1>Top</h1></header><div>{inner}</div></article>")) == f"Top\n{whole}"
     assert main_text(page(f"<div>{inner}{links}</div>")) == whole
     assert main_text(page(f"{links}<div>Bare lead<div>{inner}</div></div>")) == f"Bare lead\n{whole}"
-    assert main_text(page(f"<article>{inner}</article><article><p>Next.</p></article>")) == f"{whole}\nNext."
+    assert main_text(page(f"<article>{inner}</article><article><h2>Another story</h2><p>Next.</p></article>")) == whole
+
+
+def test_pages_inside_a_form():
+    text = LONG.strip()
+    for article in (f"<article><p>{LONG}</p></article>", f"<div><p>{LONG}</p></div>"):
+        assert main_text(f"<body><form id='page'><nav>Menu</nav>{article}<form><p>Your name</p></form></form></body>") == text
+        assert main_text(f"<body>{article}<form><p>Your name</p></form></body>") == text
+
+
+def test_names_with_several_parts():
+    text = LONG.strip()
+    beside = "".join(f"<div class='{name}'><p>Some words.</p></div>" for name in ("comment-list", "site-footer", "cookie-banner", "x siteFooter", "js_sidebar"))
+    assert main_text(f"<body><div class='no-sidebar'><h1 class='entry-header'>Head</h1><p>{LONG}</p></div>{beside}</body>") == f"Head\n{text}"
+    assert main_text(f"<body><div class='page-with-sidebar'><p>{LONG}</p></div>{beside}</body>") == text
+
+
+def test_deeply_nested_comments_take_time_in_proportion():
+    took = []
+    for depth in (2_000, 16_000):
+        start = process_time()
+        assert main_text(f"<article><p>{LONG}</p></article>" + "<div class='comment'>No." * depth) == LONG.strip()
+        took.append(process_time() - start)
+    assert took[1] < 24 * took[0]
 
 
 def test_names_that_say_nothing_about_the_text():
