@@ -34,8 +34,8 @@ def lazy_pipeline(spark: SparkSession, source_dir: str) -> HiringPipeline:
     return HiringPipeline(RawTables(spark, source_dir))
 
 
-def stored_pipeline(spark: SparkSession, source_dir: str) -> HiringPipeline:
-    return HiringPipeline(RawTables(spark, source_dir), Warehouse(spark))
+def stored_pipeline(spark: SparkSession, source_dir: str, store_staging: bool = False) -> HiringPipeline:
+    return HiringPipeline(RawTables(spark, source_dir), Warehouse(spark), store_staging=store_staging)
 
 
 def raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -108,7 +108,7 @@ def interview_time_trap(spark, source_dir):
 
 
 def build_hiring_marts(spark, source_dir):
-    return stored_pipeline(spark, source_dir).build_all()
+    return stored_pipeline(spark, source_dir, store_staging=True).build_all()
 
 
 # ---------------------------------------------------------------- operators on their own
@@ -275,7 +275,8 @@ def check_job_function_ranges(spark, source_dir):
 
 def quality_report(spark, source_dir):
     """Evaluate every rule over stored models (each model is built once)."""
-    return reports.quality_report(stored_pipeline(spark, source_dir))
+    p = stored_pipeline(spark, source_dir, store_staging=True)
+    return p.warehouse.write_table(reports.quality_report(p), "quality_report")
 
 
 def max_loaded_at(spark, source_dir):

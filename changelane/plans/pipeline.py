@@ -55,12 +55,20 @@ class HiringPipeline:
         warehouse: Warehouse | None = None,
         time_traps: Sequence[traps.TimeTrap] | None = None,
         max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+        merge: bool = True,
+        store_staging: bool = False,
     ):
+        """``merge=False`` replaces stored history as well, so that versions gone from the raw log go too.
+
+        ``store_staging`` stores every staged model, for runs that read them more than once.
+        """
         self.raw = raw
         self.spark = raw.spark
         self.warehouse = warehouse
         self._traps = list(time_traps) if time_traps is not None else None
         self.max_group_rows = max_group_rows
+        self.merge = merge
+        self.store_staging = store_staging
         self._models: dict[str, DataFrame] = {}
 
     # -- helpers -------------------------------------------------------------
@@ -92,11 +100,13 @@ class HiringPipeline:
                 self.raw.table(raw_table), specs, key, condition,
                 max_group_rows=self.max_group_rows,
             )
-            how = STORED_STAGING.get(name)
+            how = STORED_STAGING.get(name, "table" if self.store_staging else None)
             if self.warehouse is None:
                 return df
             if how == "table":
                 return self.warehouse.write_table(df, name)
+            if how == "merge" and not self.merge:
+                return self.warehouse.write_table(df, name)
             if how == "merge":
                 return self.warehouse.merge_by_key(df, name, "offset")
             return self.warehouse.publish_view(df, name)

@@ -18,21 +18,22 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Raises ValueError where the session names none: a folder on one machine
+    would be out of reach for the others.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder such as an object-store path"
-            )
-        # A single-machine session has no shared storage to name; use a fresh folder.
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changelane-"))
-        root = spark.sparkContext.getCheckpointDir()
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder name not used before, for data that a job writes and reads again."""
+    return f"{checkpoint_root(spark)}/changelane/{purpose}-{uuid.uuid4().hex}"
+
+
 class _FileSystem:
     """The few Hadoop file-system calls needed to manage version folders."""
 

@@ -1,123 +1,37 @@
 """Streaming ingest of newly arrived landing CSV files.
 
-The file source remembers which files it has processed in its checkpoint,
-so each file is read exactly once across triggers, stops and restarts.
-Files are read whole (one row per file) and split into numbered lines, then
-parsed and accepted with the same rules as the batch loader.  Each
-micro-batch appends to the raw tables under ``batch_id=<id>`` folders, which
-a retried batch overwrites, and records its files in a manifest.
+The stream only notices files: its source lists them without reading what they
+hold.  Each micro-batch hands its files to the same store that batch loads use,
+which parses them in parallel and knows which ones it has.  So a file counts
+once, whether a batch run or a stream found it, and however often a batch is
+repeated after a stop.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelane.sources.landing import (
-    accepted_records,
-    classify,
-    parse_header,
-    qualified_root,
-)
-from changelane.sources.tables import Warehouse
+from changelane.sources.landing import qualified_root
+from changelane.sources.raw_store import RawStore
 
-# Conditions that Spark reports for a folder without stored rows.
-NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def landing_file_stream(spark: SparkSession, root: str) -> DataFrame:
-    """New ``<folder>/*.csv`` files under ``root`` as numbered lines."""
+    """Paths of new ``<folder>/*.csv`` files, relative to ``root``, in the column ``file_path``."""
     base = qualified_root(spark, root)
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .load(f"{root.rstrip('/')}/*/*.csv")
-        .select(F.col("_metadata.file_path").alias("_path"), F.col("value"))
-    )
-    rel = F.expr(f"substring(_path, {len(base) + 2})")
-    lines = files.select(
-        rel.alias("file_path"),
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("_pos", "line"),
-    )
-    return lines.select(
-        "file_path",
-        (F.col("_pos") + 1).cast("int").alias("line_number"),
-        "line",
-        F.split("file_path", "/").getItem(0).alias("folder"),
-    )
-
-
-@dataclass
-class StreamingIngest:
-    warehouse: Warehouse
-
-    def table_path(self, folder: str) -> str:
-        return f"{self.warehouse.root}/raw/{folder}"
-
-    def manifest_path(self) -> str:
-        return f"{self.warehouse.root}/raw__manifest"
-
-    def process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        lines = self.warehouse.write_table(lines, "raw__incoming")
-        firsts = (
-            lines.where(F.col("line_number") == 1)
-            .groupBy("folder")
-            .agg(F.min(F.struct("file_path", "line")).alias("_h"))
-            .collect()
-        )
-        for r in firsts:
-            folder = r["folder"]
-            cols = tuple(parse_header(r["_h"]["line"]))
-            existing = self._existing_columns(spark, folder)
-            rows = accepted_records(classify(lines.where(F.col("folder") == folder)), existing or cols)
-            rows.write.mode("overwrite").parquet(f"{self.table_path(folder)}/batch_id={batch_id}")
-        files = lines.groupBy("folder", "file_path").agg(F.count(F.lit(1)).alias("lines"))
-        files.write.mode("overwrite").parquet(f"{self.manifest_path()}/batch_id={batch_id}")
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).load(f"{root.rstrip('/')}/*/*.csv")
+    return files.select(F.expr(f"substring(_metadata.file_path, {len(base) + 2})").alias("file_path"))
 
-    def _existing_columns(self, spark: SparkSession, folder: str) -> tuple[str, ...] | None:
-        try:
-            cols = spark.read.parquet(self.table_path(folder)).columns
-        except AnalysisException as e:
-            if e.getCondition() not in NO_TABLE:
-                raise
-            return None
-        return tuple(c for c in cols if c != "batch_id")
 
-    def raw_table(self, folder: str) -> DataFrame:
-        return self.warehouse.spark.read.parquet(self.table_path(folder)).drop("batch_id")
+def start_ingest(store: RawStore, root: str, checkpoint: str, *, available_now: bool = True, files_per_batch: int = 1_000) -> StreamingQuery:
+    """Load files under ``root`` into ``store`` as they arrive, ``files_per_batch`` at most at a time."""
+    spark = store.spark
 
-    def summary(self) -> DataFrame:
-        """One row per folder: files loaded and accepted rows loaded."""
-        spark = self.warehouse.spark
-        manifest = spark.read.parquet(self.manifest_path())
-        files = manifest.groupBy(F.col("folder").alias("table_name")).agg(
-            F.count_distinct("file_path").cast("bigint").alias("files")
-        )
-        folders = [r[0] for r in files.select("table_name").collect()]
-        counts = None
-        for f in folders:
-            try:
-                c = self.raw_table(f).groupBy().count()
-            except Exception:
-                continue
-            c = c.select(F.lit(f).alias("table_name"), F.col("count").cast("bigint").alias("rows_loaded"))
-            counts = c if counts is None else counts.unionByName(c)
-        if counts is None:
-            return files.withColumn("rows_loaded", F.lit(0).cast("bigint"))
-        return files.join(counts, "table_name", "left").select(
-            "table_name", "files", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")
-        )
+    def load(files: DataFrame, batch_id: int) -> None:
+        store.load(root, [r.file_path for r in files.collect()])
 
-    def start(self, spark: SparkSession, root: str, checkpoint: str) -> StreamingQuery:
-        return (
-            landing_file_stream(spark, root)
-            .writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+    writer = landing_file_stream(spark, root).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

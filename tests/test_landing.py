@@ -3,8 +3,14 @@
 import os
 import tempfile
 
-from changelane.sources.landing import WELL_FORMED, LandingZone, header_drift, ingest_folders
+import pytest
+from pyspark.sql import functions as F
+
+from changelane.sources.landing import WELL_FORMED, LandingZone, csv_files, header_drift, read_raw_csv
+from changelane.sources.raw_store import RawStore
+from changelane.sources.seeds import SeedError, load_seed
 from changelane.sources.tables import Warehouse
+from changelane.streaming.ingest import start_ingest
 
 # Made-up landing files for the test, including deliberately broken lines.
 FILES = {
@@ -48,10 +54,12 @@ def test_accept_and_reject(spark):
         ("things/things_1.csv", 9): "field_too_long",
         ("things/things_1.csv", 10): "malformed",
     }
-    wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="wh-"), "w"))
-    summary = ingest_folders(zone, wh).collect()
+    store = RawStore(Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="wh-"), "w")))
+    assert store.load(root) == ["things/things_1.csv", "things/things_2.csv"]
+    summary = store.summary().collect()
     assert [(r["table_name"], r["files"], r["rows_loaded"], r["rows_rejected"]) for r in summary] == [("things", 2, 5, 4)]
-    assert wh.table("things").columns == ["_offset", "id", "name"]
+    assert store.table("things").columns == ["_offset", "id", "name"]
+    assert {(r["file_path"], r["line_number"]): r["reason"] for r in store.rejected().collect()} == rejected
 
 
 def test_very_long_fields_and_lines_are_matched(spark):
@@ -73,10 +81,96 @@ def test_each_file_is_read_with_its_own_header(spark):
     for name, lines in files.items():
         with open(os.path.join(root, "p", name), "w", encoding="utf-8") as fh:
             fh.write("\n".join(lines) + "\n")
-    wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="wh-"), "w"))
-    drift = {r["file_path"]: r for r in header_drift(LandingZone(spark, root), wh).collect()}
-    rows = {tuple(r) for r in wh.table("p").select("id", "name").collect()}
+    store = RawStore(Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="wh-"), "w")))
+    store.load(root)
+    drift = {r["file_path"]: r for r in header_drift(LandingZone(spark, root), {"p": store.table("p").columns}).collect()}
+    rows = {tuple(r) for r in store.table("p").collect()}
     assert rows == {("1", "ann"), ("2", "bob"), (None, 'c, "d"'), ("4", None), (None, "fay")}
     assert [(drift[f"p/{f}"]["rows_loaded"], drift[f"p/{f}"]["rows_rejected"]) for f in files] == [(1, 0), (1, 1), (2, 1), (1, 0)]
     assert [drift[f"p/{f}"]["reordered"] for f in files] == [False, True, False, False]
     assert drift["p/p_3.csv"]["added_columns"] == ["region"] and drift["p/p_4.csv"]["dropped_columns"] == ["id"]
+
+
+def write(root, files, end="\n"):
+    for rel, lines in files.items():
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(end.join(lines) + end)
+
+
+def stored(store, table="p"):
+    return sorted((tuple(r) for r in store.table(table).collect()), key=str)
+
+
+def new_store(spark):
+    return RawStore(Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="wh-"), "w")))
+
+
+# Made-up deliveries; the second one has its columns in another order.
+DELIVERIES = {
+    "p/p_1.csv": ["id,name", "1,ann", "1,ann", "2"],
+    "q/q_1.csv": ["id", "7"],
+    "p/p_2.csv": ["name,id", "bob,2"],
+    "p/p_3.csv": ["id,name", "3,cy"],
+}
+ALL = [("1", "ann"), ("1", "ann"), ("2", "bob"), ("3", "cy")]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_any_split_into_batch_and_stream_runs_gives_the_same_tables(spark, end):
+    root = tempfile.mkdtemp(prefix="landing-")
+    store = new_store(spark)
+    checkpoint = tempfile.mkdtemp(prefix="stream-")
+    for i, (path, lines) in enumerate(DELIVERIES.items()):
+        write(root, {path: lines}, end)
+        if i % 2:
+            start_ingest(store, root, checkpoint).awaitTermination()
+        else:
+            assert store.load(root) == [path]
+    assert store.load(root) == []
+    start_ingest(store, root, tempfile.mkdtemp(prefix="stream-")).awaitTermination()
+    assert stored(store) == ALL and stored(store, "q") == [("7",)]
+    assert {tuple(r) for r in store.summary().collect()} == {("p", 3, 4, 1), ("q", 1, 1, 0)}
+
+
+def test_withdrawn_files_leave_nothing_and_can_land_again(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    write(root, DELIVERIES)
+    store = new_store(spark)
+    store.load(root, ["p/p_1.csv", "p/p_2.csv"])
+    store.load(root)
+    untouched = store.files().where("file_path = 'p/p_3.csv'").first()
+    for _ in range(2):
+        store.withdraw(["p/p_1.csv", "q/q_1.csv", "p/unknown_1.csv"])
+        assert stored(store) == [("2", "bob"), ("3", "cy")]
+        assert stored(store, "q") == [] and store.table("q").columns == ["id"]
+        assert store.rejected().count() == 0
+    assert store.files().where("file_path = 'p/p_3.csv'").first() == untouched
+    assert store.load(root) == ["p/p_1.csv", "q/q_1.csv"]
+    assert stored(store) == ALL and store.rejected().count() == 1
+
+
+def test_reading_a_folder_keeps_to_its_files(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    write(root, DELIVERIES | {"loose.csv": ["id", "9"], "p/notes.txt": ["id", "9"], "p/deep/p_9.csv": ["id", "9"]})
+    assert csv_files(spark, root) == sorted(DELIVERIES)
+    assert sorted(map(tuple, read_raw_csv(spark, root, "p").collect())) == ALL
+
+
+def test_a_seed_loads_whole_or_not_at_all(spark):
+    root = tempfile.mkdtemp(prefix="seed-")
+    wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="wh-"), "w"))
+    long = "x" * 2_000
+    write(root, {"s.csv": ["name,n", f'"a, ""b""",1', "", f" {long},", ',"-3"']}, "\r\n")
+    table = load_seed(wh, root, "s.csv", "s", {"n": "int"})
+    rows = {('a, "b"', 1), (f" {long}", None), (None, -3)}
+    assert set(map(tuple, table.collect())) == rows and dict(table.dtypes) == {"name": "string", "n": "int"}
+    for bad in (["name,n", "a,1", "b,two"], ["name,n", "a,1", "b"], ["name,n", 'a"b,1'], ["n,n", "1,2"], ["name,m", "a,1"], []):
+        write(root, {"s.csv": bad})
+        with pytest.raises(SeedError):
+            load_seed(wh, root, "s.csv", "s", {"n": "int"})
+        assert set(map(tuple, wh.table("s").collect())) == rows
+    write(root, {"s.csv": ["n,name", "5,z"]})
+    load_seed(wh, root, "s.csv", "s", {"n": "int"})
+    assert wh.table("s").where(F.col("n") == 5).count() == 1 == wh.table("s").count()
