@@ -84,7 +84,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     found = pii.find_personal_data(_table(spark, source_dir, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, pii.KINDS), digest, listed("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
-r"""Find personal data by patterns of form, then by the contexts in which it stands.
+r"""Find personal data and secrets by patterns of form, then by the contexts in which they stand.
 
 Some kinds have a form that proves them: mail addresses, network addresses,
-payment cards and phone numbers.  These are the seeds.  Other identifiers, such
-as account numbers, only look like codes; what gives them away is the wording
-before them.  So the words before seeds become patterns, and a graph links
+payment cards and phone numbers.  These are seeds.  So are keys: some issuers
+give theirs a prefix that proves them, but a long hexadecimal number may as
+well be a checksum.  Such numbers, and other identifiers such as account
+numbers, are given away by the wording before them.  So the words before seeds become patterns, and a graph links
 patterns with the values they precede, over all documents.  A pattern is as good
-as the share of its places that personal data follow; other codes and ordinary
-words count against it.  Codes behind a good pattern are known from then on and
+as the share of its places that seeds follow; other codes and ordinary words
+count against it.  Codes behind a good pattern are known from then on and
 may lead to more patterns in the next round, but never speak for the pattern
 that made them known.  They are reported under the kind that the pattern
 mostly precedes.
@@ -15,6 +16,7 @@ mostly precedes.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -24,20 +26,29 @@ from pyspark.sql import functions as F
 
 from changelane.llm.storage import new_folder
 
+#: Kinds whose form proves them.
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 MAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A digit run that fails from its start fails from inside too, so matches are only tried at its start.
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Something that looks like a code: a run of letters, digits and joiners with at least five digits.
-CODE = re.compile(r"(?<![\w./-])(?=[A-Za-z_./-]{0,40}[0-9])[\w./-]{6,64}(?![\w./-])")
-BEFORE = re.compile(r"(\S+)\s+(\S+)[\s\"'(]*\Z")
+#: Something that may be a code: a run of letters, digits and joiners with a digit.
+CODE = re.compile(r"(?<![\w./-])[A-Za-z_./-]*+[0-9][\w./-]*+")
+#: Keys with the prefixes that some issuers give theirs.
+ISSUED = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{36,}|sk-[\w-]{20,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{35}")
+HEXADECIMAL = re.compile(r"[0-9a-f]{32,}|[0-9A-F]{32,}")
+#: Words before a long hexadecimal number that is no secret.
+PUBLIC = frozenset("commit revision checksum digest hash sha sha1 sha256 md5 crc etag uuid guid".split())
 #: Slots for the hashes of patterns; bounds what every task needs to know of them.
 SLOTS = 1 << 22
-SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.string()), ("value", pa.string())])
-SPAN_SQL = "array<struct<kind:string,start:long,end:long,pattern:string,value:string>>"
+#: Counts of patterns that a task holds before it hands them on.
+HELD = 100_000
+#: ``kind`` is what the form proves, ``seed`` what the value counts as when patterns are judged.
+SPAN = pa.struct([("kind", pa.string()), ("seed", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.string()), ("value", pa.string())])
+SPAN_SQL = "array<struct<kind:string,seed:string,start:long,end:long,pattern:string,value:string>>"
 
 
 def _luhn(digits: str) -> bool:
@@ -75,22 +86,34 @@ def seeds(text: str) -> list[tuple[int, str, int]]:
 
 def _pattern(text: str, start: int) -> str | None:
     """The two words before a place, letters in lower case and digits alike; None if there are fewer."""
-    words = BEFORE.search(text[max(0, start - 80) : start])
-    return re.sub(r"[0-9]+", "0", f"{words[1]} {words[2]}".lower()) if words else None
+    width, words = 80, []
+    while len(words) < 3 and width < 4 * start + 80:
+        # Only with a third word in sight are the last two surely whole.
+        words = text[max(0, start - width) : start].rstrip().rstrip("\"'(").rsplit(None, 2)
+        width *= 4
+    return re.sub(r"[0-9]+", "0", " ".join(words[-2:]).lower()) if len(words) > 1 else None
+
+
+def _may_be_key(value: str, pattern: str | None) -> bool:
+    return HEXADECIMAL.fullmatch(value) is not None and PUBLIC.isdisjoint(re.findall(r"[a-z]+", pattern or ""))
 
 
 def _spans(text: str) -> list[dict[str, object]]:
     if not any(map(text.__contains__, "0123456789@")):
         return []
     sure = seeds(text)
-    out = [{"kind": k, "start": s, "end": e, "pattern": _pattern(text, s), "value": text[s:e]} for s, k, e in sure]
+    out = [{"kind": k, "seed": k, "start": s, "end": e, "pattern": _pattern(text, s), "value": text[s:e]} for s, k, e in sure]
     ends = iter([*sorted((s, e) for s, _, e in sure), (len(text) + 1, len(text) + 1)])
     start, end = next(ends)
     for m in CODE.finditer(text):
         while end <= m.start():
             start, end = next(ends)
-        if m.end() <= start and sum(map(str.isdigit, m[0])) >= 5:
-            out.append({"kind": None, "start": m.start(), "end": m.end(), "pattern": _pattern(text, m.start()), "value": m[0]})
+        value = m[0].rstrip("./-")
+        issued = ISSUED.fullmatch(value) is not None
+        if m.start() + len(value) <= start and (issued or sum(map(str.isdigit, value)) >= 5):
+            pattern = _pattern(text, m.start())
+            seed = SECRET if issued or _may_be_key(value, pattern) else None
+            out.append({"kind": SECRET if issued else None, "seed": seed, "start": m.start(), "end": m.start() + len(value), "pattern": pattern, "value": value})
     return out
 
 
@@ -103,31 +126,33 @@ def _found(text: Column) -> Column:
     return find(text)
 
 
-def _places(text: Column, slots: bytes) -> Column:
-    """The patterns in a text that any word follows, once per place, if their hash has a slot."""
+def _places(text: DataFrame, slots: bytes) -> DataFrame:
+    """(pattern, n_places): how often any word follows a pattern, for patterns whose hash has a slot."""
 
-    @F.arrow_udf("array<string>")
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = []
-            for t in texts:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[str] = Counter()
+        table = lambda: pa.record_batch({"pattern": pa.array(held, pa.string()), "n_places": pa.array(held.values(), pa.int64())})
+        for batch in batches:
+            for t in batch["text"]:
                 words = re.sub(r"[0-9]+", "0", (t.as_py() or "").lower()).split()
                 pairs = map(" ".join, zip(words, words[1:-1], strict=False))
-                found.append([p for p in pairs if slots[crc32(p.encode()) % SLOTS]])
-            yield pa.array(found, pa.list_(pa.string()))
+                held.update(p for p in pairs if slots[crc32(p.encode()) % SLOTS])
+            if len(held) > HELD:
+                yield table()
+                held = Counter()
+        yield table()
 
-    return find(text)
+    return text.select("text").mapInArrow(count, "pattern string, n_places long").groupBy("pattern").agg(F.sum("n_places").alias("n_places"))
 
 
 def _good_patterns(mentions: DataFrame, text: DataFrame, rounds: int, least_score: float, least_seeds: int) -> DataFrame:
     """(pattern, kind): wordings that nearly always precede personal data."""
-    edges = mentions.where("pattern IS NOT NULL").groupBy("pattern", "value").agg(F.max("kind").alias("seed"), F.count("*").alias("n"))
+    edges = mentions.where("pattern IS NOT NULL").groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
     per_pattern = edges.groupBy("pattern").agg(F.count("*").alias("n_values"), F.sum("n").alias("n_found")).where(F.col("n_values") >= least_seeds).checkpoint()
     slots = bytearray(SLOTS)
     for slot in per_pattern.select((F.crc32("pattern") % SLOTS).alias("slot")).distinct().toArrow()["slot"].to_numpy():
         slots[slot] = 1
-    places = text.select(F.explode(_places(F.col("text"), bytes(slots))).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("n_places"))
-    totals = per_pattern.join(places, "pattern", "left").select("pattern", "n_found", F.greatest("n_found", "n_places").alias("total"))
+    totals = per_pattern.join(_places(text, bytes(slots)), "pattern", "left").select("pattern", "n_found", F.greatest("n_found", "n_places").alias("total"))
     edges = edges.join(totals.where(F.col("n_found") >= least_score * F.col("total")), "pattern").drop("n_found").checkpoint()
     good = edges.select("pattern", F.col("seed").alias("kind")).where("false")
     for _ in range(rounds):
@@ -147,8 +172,8 @@ def find_personal_data(
 ) -> DataFrame:
     """(id_col, text_hash, base, spans): where each document holds personal data.
 
-    ``base`` has the spans that their form proves, ``spans`` these and the ones
-    found by context; both are arrays of (start, order, end, kind), in code
+    ``base`` has the spans of ``KINDS``, ``spans`` these, issued keys and all
+    that context gives away; both are arrays of (start, order, end, kind), in code
     points, end exclusive, sorted by start and kind.  A pattern counts when it
     precedes at least ``least_seeds`` different known values and these follow it
     in at least ``least_score`` of its places.  Each row gives one row; null and empty texts have no
@@ -161,12 +186,12 @@ def find_personal_data(
     rows = spark.read.parquet(folder)
     mentions = rows.where(F.size("found") > 0).select("id", "text_hash", F.inline("found"))
     good = _good_patterns(mentions, docs.select(text.alias("text")), rounds, least_score, least_seeds)
-    span = lambda start, end, kind: F.struct(start.alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), kind).alias("order"), end.alias("end"), kind.alias("kind"))
+    span = lambda start, end, kind: F.struct(start.alias("start"), F.array_position(F.array(*map(F.lit, (*KINDS, SECRET))), kind).alias("order"), end.alias("end"), kind.alias("kind"))
     codes = mentions.where("kind IS NULL").drop("kind").join(good, "pattern")
     more = codes.groupBy("id", "text_hash").agg(F.collect_set(span(F.col("start"), F.col("end"), F.col("kind"))).alias("more"))
-    sure = F.transform(F.filter("found", lambda x: x["kind"].isNotNull()), lambda x: span(x["start"], x["end"], x["kind"]))
-    joined = rows.select("id", "text_hash", sure.alias("base")).alias("r").join(more.alias("m"), F.expr("r.id <=> m.id AND r.text_hash = m.text_hash"), "left")
-    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast("array<struct<start:long,order:long,end:long,kind:string>>"))))
+    of_kinds = lambda *kinds: F.transform(F.filter("found", lambda x: x["kind"].isin(*kinds)), lambda x: span(x["start"], x["end"], x["kind"]))
+    joined = rows.select("id", "text_hash", of_kinds(*KINDS).alias("base"), of_kinds(SECRET).alias("issued")).alias("r").join(more.alias("m"), F.expr("r.id <=> m.id AND r.text_hash = m.text_hash"), "left")
+    spans = F.array_sort(F.concat("base", "issued", F.coalesce("more", F.array().cast("array<struct<start:long,order:long,end:long,kind:string>>"))))
     return joined.select(F.col("r.id").alias(id_col), F.col("r.text_hash").alias("text_hash"), "base", spans.alias("spans"))
 
 
