@@ -2,10 +2,10 @@
 
 Only how many pieces there are of each length matters for where they go, so the
 plan is made from that histogram, which never has more rows than a sequence has
-tokens.  Lengths are placed from long to short, always into the smallest gap
-that takes them.  Pieces above a third of a sequence thereby meet the longest
-partner that fits, at most two to a sequence, and shorter ones fill what is
-left.  The plan says which of the pieces of a length, by rank, go where; Spark
+tokens.  Pieces above a third of a sequence are matched first: from long to
+short, each joins the single piece that leaves it the least room to spare, so
+that at most two share a sequence.  Shorter pieces then go, from long to short,
+into the smallest gap that takes them.  The plan says which of the pieces of a length, by rank, go where; Spark
 ranks the pieces and looks their places up.
 """
 
@@ -13,87 +13,99 @@ from __future__ import annotations
 
 import struct
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from changelane.llm.storage import new_folder
+from changelane.llm.words import portions
 
-#: Known words of a worker; the cache starts anew beyond this size.
-CACHE = 1_000_000
+#: Words that a task remembers; it starts anew beyond this number.
+REMEMBERED = 300_000
+#: Bytes of text whose words are looked up together.
+PORTION = 2_000_000
 PUNCTUATION = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 #: Byte-level vocabularies write bytes that do not print as letters from U+0100 on, in order.
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
-BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN)}
+BYTE_LETTERS = "".join(chr(256 + HIDDEN.index(b)) if b in HIDDEN else chr(b) for b in range(256))
 #: Up to this letter, normalising only changes upper case to lower case, one letter at a time.
 LATIN = "\u00ff"
+#: Upper case turns to lower case and white space to blanks; what is beyond ASCII stays.
+FOLDED = bytes(32 if b in b"\t\n\v\f\r" else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 #: Ranks of a length are counted in this many portions.
 PORTIONS = 64
 
 
-class _Words(dict[str, bytes]):
-    """Ids of words, as little-endian 32-bit numbers, each encoded when it is first asked for.
+class _Words:
+    """Ids of words, as little-endian 32-bit numbers, for a tokenizer that drops white space.
 
-    Letters and the punctuation behind them never share a token, so they are
-    looked up on their own; anything else takes the tokenizer's own way.
+    New words are cut where no token can reach across, and the distinct parts
+    are encoded together.  Each part's last token has the vocabulary's mark for
+    the end of a word, which tells the parts' ids apart.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(PUNCTUATION)
-        if core and core != word and core.isalpha():
-            ids = self[core] + self[word[len(core) :]]
-        else:
-            ids = self._encoded(word)
-        self[word] = ids
-        return ids
-
-    def _encoded(self, word: str) -> bytes:
-        plain = word.lower() if word.isascii() or max(word) <= LATIN else self.tokenizer.normalizer.normalize_str(word)
-        if plain.isalpha():
-            parts = [plain if plain.isascii() else plain.encode().decode("latin-1").translate(BYTE_LETTERS)]
+        self.tokenizer, self.parts_only, self.ends = _tokenizers(path)
+        self.known: dict[str, bytes] = {}
+
+    def encoded(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text."""
+        split = [t.decode().split(" ") for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {w: self._parts(w) for w in words}
+        distinct = list({p for of_word in parts.values() for p in of_word})
+        ids = np.array(self.parts_only.encode_batch_fast([" ".join(distinct)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist() if distinct else []
+        packed = ids.tobytes()
+        found = {p: packed[start:end] for p, start, end in zip(distinct, [0, *ends], ends, strict=False)}
+        self.known |= {w: b"".join([found[p] for p in of_word]) for w, of_word in parts.items()}
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """A word's parts, in the vocabulary's letters for bytes."""
+        if word.isascii():
+            plain = word
         else:
-            parts = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
-        ids = [t.id for p in parts for t in self.tokenizer.model.tokenize(p)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+            plain = word.lower() if max(word) <= LATIN else self.tokenizer.normalizer.normalize_str(word)
+        # Normalised first, since a letter may turn into one with a mark that shares a token with what follows.
+        core = plain.rstrip(PUNCTUATION)
+        if core.isalpha():
+            letters = core if core.isascii() else charmap_decode(core.encode(), "strict", BYTE_LETTERS)[0]
+            return (letters, plain[len(core) :]) if core != plain else (letters,)
+        return tuple(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
 
 
 @lru_cache(maxsize=1)
-def _known_words(path: str) -> _Words:
-    return _Words(path)
-
-
-def _lowered(text: str) -> str:
-    """A text in lower case where that is all that normalising does to it, so that fewer words differ."""
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return text
-    return text.lower()
-
-
-def encoded(text: str, path: str) -> bytes:
-    """Ids of a whole text for a tokenizer that drops white space, so that words can be encoded one by one."""
-    known = _known_words(path)
-    if len(known) > CACHE:
-        known.clear()
-    return b"".join(map(known.__getitem__, _lowered(text).replace("\n", " ").split(" ")))
+def _tokenizers(path: str) -> tuple[Tokenizer, Tokenizer, np.ndarray]:
+    """The tokenizer, one with its vocabulary that takes parts as they are, and which ids end a part."""
+    whole = Tokenizer.from_file(path)
+    parts_only = Tokenizer(whole.model)
+    parts_only.pre_tokenizer = WhitespaceSplit()
+    suffix = whole.model.end_of_word_suffix
+    ends = np.zeros(whole.get_vocab_size(), bool)
+    ends[[i for token, i in whole.get_vocab(False).items() if token.endswith(suffix)]] = True
+    return whole, parts_only, ends
 
 
 def _pieces(text: Column, path: str, capacity: int, end_id: int) -> Column:
     @F.arrow_udf("array<struct<length:long,ids_crc32:long>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("length", pa.int64()), ("ids_crc32", pa.int64())]))
+        known, end = _Words(path), struct.pack("<I", end_id)
         for texts in batches:
             out = []
-            for t in texts:
-                ids = encoded(t.as_py() or "", path) + struct.pack("<I", end_id)
+            for ids in (i + end for part in portions(texts, PORTION, FOLDED) for i in known.encoded(part)):
                 parts = (ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))
                 out.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in parts])
             yield pa.array(out, kind)
@@ -101,17 +113,58 @@ def _pieces(text: Column, path: str, capacity: int, end_id: int) -> Column:
     return cut(text)
 
 
-def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """(length, first_rank, count, first_sequence, offset) runs that place every piece.
+#: A run places ``count`` pieces of one length: (length, first_rank, count, first_sequence, offset).
+Run = tuple[int, int, int, int, int]
+#: For each size of gap, the sequences that have it, as (first_sequence, count).
+Gaps = list[list[tuple[int, int]]]
+
+
+def match_large(counts: dict[int, int], capacity: int) -> tuple[list[Run], Gaps, int]:
+    """Place the pieces above a third of the capacity, at most two to a sequence.
+
+    Returns the runs, the gaps left and the number of sequences opened.
+    """
+    runs: list[Run] = []
+    single: Gaps = [[] for _ in range(capacity + 1)]
+    gaps: Gaps = [[] for _ in range(capacity + 1)]
+    opened = 0
+    for length in sorted((n for n in counts if 3 * n > capacity), reverse=True):
+        left, rank = counts[length], 0
+
+        def place(n: int, sequence: int, offset: int) -> None:
+            nonlocal left, rank
+            runs.append((length, rank, n, sequence, offset))
+            rank, left = rank + n, left - n
+
+        for gap in range(length, capacity):
+            while left and single[gap]:
+                first, free = single[gap].pop()
+                matched = min(free, left)
+                place(matched, first, capacity - gap)
+                gaps[gap - length].append((first, matched))
+                if free > matched:
+                    single[gap].append((first + matched, free - matched))
+        if 2 * length <= capacity and (pairs := left // 2):
+            for offset in (0, length):
+                place(pairs, opened, offset)
+            gaps[capacity - 2 * length].append((opened, pairs))
+            opened += pairs
+        if alone := left:
+            place(alone, opened, 0)
+            single[capacity - length].append((opened, alone))
+            opened += alone
+    return runs, [a + b for a, b in zip(single, gaps, strict=True)], opened
+
+
+def plan(counts: dict[int, int], capacity: int) -> list[Run]:
+    """Runs that place every piece.
 
     ``counts`` says how many pieces each length from 1 to ``capacity`` has.
     Pieces of one length with ranks first_rank, first_rank + 1, ... go to
     sequences first_sequence, first_sequence + 1, ... at the same offset.
     """
-    runs = []
-    gaps: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
-    opened = 0
-    for length in sorted(counts, reverse=True):
+    runs, gaps, opened = match_large(counts, capacity)
+    for length in sorted((n for n in counts if 3 * n <= capacity), reverse=True):
         left, rank = counts[length], 0
         for gap in range(length, capacity + 1):
             while left and (gaps[gap] or gap == capacity):

@@ -21,11 +21,11 @@ def delimited(texts: pa.Array, kept: bytes) -> pa.Array:
     return pa.Array.from_buffers(texts.type, len(texts), [valid, offsets, changed], offset=texts.offset)
 
 
-def portions(texts: pa.Array, size: int) -> Iterator[list[bytes]]:
+def portions(texts: pa.Array, size: int, kept: bytes = LETTERS_AND_DIGITS) -> Iterator[list[bytes]]:
     """The delimited texts in order, in lists that end once they hold ``size`` bytes; null is an empty text."""
     held: list[bytes] = []
     total = 0
-    for text in delimited(texts, LETTERS_AND_DIGITS).to_pylist():
+    for text in delimited(texts, kept).to_pylist():
         held.append((text or "").encode())
         total += len(held[-1])
         if total >= size:

@@ -4,6 +4,7 @@ import os
 import random
 import struct
 import zlib
+from collections import Counter
 
 from tokenizers import Tokenizer
 
@@ -54,6 +55,26 @@ def test_plans_are_gapless_and_as_tight_as_piecewise_best_fit():
             assert used == best_fit(counts, capacity)
 
 
+def test_large_pieces_share_a_sequence_with_one_other_at_most():
+    runs, gaps, opened = packing.match_large({90: 2, 60: 3, 45: 3, 40: 4, 34: 1, 33: 9}, 100)
+    places = [(sequence + i, offset, length) for length, _, n, sequence, offset in runs for i in range(n)]
+    assert len(places) == 13 and check_places(places, 100) == opened == 8
+    assert sum(n for of_gap in gaps for _, n in of_gap) == opened
+    assert max(Counter(sequence for sequence, _, _ in places).values()) == 2
+
+
+def test_words_are_encoded_as_within_a_text():
+    rng = random.Random(3)
+    tokenizer = Tokenizer.from_file(PATH)
+    tokenizer.encode_special_tokens = True
+    parts = ["İ", "TÜRKİYE", "GAZETESİ", "e\u0301", "\u0307", "É", "Σ", "ß", "'s", "'", "don't", ".", "...", "!?", "9", "½", "日本", "a", "B", "\xa0", "\u2003", "\r", "\x1c", " ", " ", "ǅ", "ª", "\ufb01", "|", "#"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(3000)]
+    for of_portion in (texts[:10], texts):
+        folded = [t.encode().translate(packing.FOLDED) for t in of_portion]
+        for text, ids in zip(of_portion, packing._Words(PATH).encoded(folded), strict=True):
+            assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_documents(spark):
     rng = random.Random(2)
     texts = [None, "", " \n ", "It's é-É ΑΣ Σ x <|endoftext|> naïve 12ab!? don't 日本", "\tTab x\x1cy İ é"]
