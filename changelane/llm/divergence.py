@@ -29,15 +29,15 @@ from changelane.llm.words import LETTERS, delimited
 NO_TERM = ""
 
 
-def _terms(text: Column) -> Column:
-    """The terms of a text, letters and all beyond ASCII, and at least once ``NO_TERM``."""
+def _letters(text: Column) -> Column:
+    """A text's terms, letters and all beyond ASCII, between blanks."""
 
     @F.arrow_udf("string")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield delimited(texts, LETTERS)
 
-    return F.split(F.concat(read(text), F.lit("  ")), " ")
+    return read(text)
 
 
 def _share(count: str, group: str) -> str:
@@ -55,12 +55,14 @@ def _group_sums(docs: DataFrame, folder: str, min_docs: int) -> tuple[DataFrame,
     sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     numbers = {lang: number for number, lang in enumerate(sorted(sizes))}
     languages = spark.createDataFrame(list(numbers.items()), "lang string, language int")
-    docs.join(F.broadcast(languages), "lang").select("language", "source", _terms(F.col("text")).alias("terms")).write.partitionBy("language").parquet(f"{folder}/terms")
-    stored = spark.read.schema("source string, terms array<string>, language int").parquet(f"{folder}/terms")
+    docs.join(F.broadcast(languages), "lang").select("language", "source", _letters(F.col("text")).alias("text")).write.partitionBy("language").parquet(f"{folder}/texts")
+    # Two more blanks, so that every document has NO_TERM.
+    terms = F.split(F.concat("text", F.lit("  ")), " ").alias("terms")
+    stored = spark.read.schema("source string, text string, language int").parquet(f"{folder}/texts")
     sums, kept = [], []
     for lang, number in numbers.items():
         # A vocabulary can't hold more terms than fit in an array, and a language with few documents has none.
-        own = stored.where(F.col("language") == number)
+        own = stored.where(F.col("language") == number).select("source", terms)
         if sizes[lang] < min_docs:
             kept.append((lang, 0))
             continue
@@ -68,8 +70,8 @@ def _group_sums(docs: DataFrame, folder: str, min_docs: int) -> tuple[DataFrame,
         vector = F.unwrap_udt("counts")
         counts = model.transform(own).select("source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("c"))
         summed = counts.groupBy("source", "c.place").agg(F.sum("c.n").cast("long").alias("n"))
-        terms = spark.createDataFrame(pa.table({"place": pa.array(range(len(model.vocabulary)), pa.int32()), "term": pa.array(model.vocabulary, pa.string())}))
-        sums.append(summed.join(terms.where(F.col("term") != NO_TERM), "place").select(F.lit(lang).alias("lang"), "source", "term", "n"))
+        vocabulary = spark.createDataFrame(pa.table({"place": pa.array(range(len(model.vocabulary)), pa.int32()), "term": pa.array(model.vocabulary, pa.string())}))
+        sums.append(summed.join(vocabulary.where(F.col("term") != NO_TERM), "place").select(F.lit(lang).alias("lang"), "source", "term", "n"))
         kept.append((lang, len(model.vocabulary) - 1))
     none = docs.select("lang", "source", F.lit("").alias("term"), F.lit(0).cast("long").alias("n")).where("false")
     reduce(DataFrame.unionByName, sums, none).write.parquet(f"{folder}/sums")
