@@ -69,7 +69,8 @@ def _cut(grams: np.ndarray, fragments: int) -> np.ndarray:
     return np.searchsorted((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32), np.arange(fragments + 1))
 
 
-def _signatures(grams: np.ndarray, percent: int) -> np.ndarray:
+def _signatures(grams: np.ndarray, percent: int, most: int | None = FRAGMENTS) -> np.ndarray:
+    """A hash per fragment, for the first ``most`` fragments or for all."""
     size = len(grams)
     own = int(np.searchsorted(SIZES, size, side="right")) - 1
     least = -(-percent * size // 100)
@@ -77,23 +78,23 @@ def _signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     for level in {own, int(np.searchsorted(SIZES, least, side="right")) - 1}:
         differing = (SIZES[level + 1] - 1) * (100 - percent) // percent
         fragments = differing + 1 + differing // 16
-        starts = _cut(grams, fragments)[: FRAGMENTS + 1]
+        starts = _cut(grams, fragments)[: most and most + 1]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(_mixed(grams[: starts[-1]] + ODD), dtype=np.uint64)])
         parts = sums[starts[1:]] - sums[starts[:-1]]
         filled = starts[1:] > starts[:-1]
         names = _mixed(parts + np.arange(len(parts), dtype=np.uint64) * ODD + np.uint64(level))
-        out.append(names[filled] if filled.sum() > min(differing, FRAGMENTS - 8) else names)
+        out.append(names[filled] if filled.sum() > (min(differing, most - 8) if most else differing) else names)
     return np.concatenate(out).astype(np.int64)
 
 
-def _described(text: Column, n: int, percent: int) -> Column:
+def _described(text: Column, n: int, percent: int, most: int | None) -> Column:
     """A set's size, two hashes of it as a whole, and its signatures."""
 
     @F.arrow_udf("struct<size:long,key:long,check:long,signatures:array<long>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sets = [_ngrams(t.as_py() or "", n) for t in texts]
-            signatures = [_signatures(s, percent) if len(s) else np.empty(0, np.int64) for s in sets]
+            signatures = [_signatures(s, percent, most) if len(s) else np.empty(0, np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, signatures)])
             total = lambda salt: np.array([_mixed(s ^ salt).sum(dtype=np.uint64) for s in sets], np.uint64).astype(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *signatures])))
@@ -168,7 +169,7 @@ def _across(placed: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
 
 
 def similar_documents(
-    docs: DataFrame, *, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", fragments: int | None = FRAGMENTS
 ) -> DataFrame:
     """(id_col, n_shingles, component_id): each document's set size and the least id that links reach from it.
 
@@ -177,13 +178,18 @@ def similar_documents(
     words, or all its words as one if they are fewer.  Two documents link when
     their intersection is at least ``percent`` per cent of their union.
     Documents without words have an empty set and link with nothing.  Each row
-    with an id gives one row; rows that share an id count as linked.
+    gives one row.  Without an id it is compared with nothing and its component
+    is null.  Rows that share an id each get the component of their own text.
+    ``fragments=None`` has large sets emit all their fragments, which leaves
+    nothing to chance and shuffles more.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id IS NOT NULL")
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     folder = new_folder(spark, "ngram-sets")
-    docs.select("id", _described(F.col("text"), words, percent).alias("s")).select("id", "s.*").write.parquet(folder)
-    described = spark.read.parquet(folder)
+    docs.select("id", _described(F.col("text"), words, percent, fragments).alias("s")).select("id", "s.*").write.parquet(folder)
+    without_id = spark.read.parquet(folder).where("id IS NULL").select("id", "size", F.col("id").alias("component"))
+    described = spark.read.parquet(folder).where("id IS NOT NULL")
+    docs = docs.where("id IS NOT NULL")
     equal = described.where("size > 0").groupBy("key", "check", "size").agg(F.min("id").alias("node"))
     nodes = equal.select(F.col("node").alias("id"), "size").dropDuplicates(["id"])
     signed = described.join(nodes.select("id"), "id", "left_semi").select("id", F.explode("signatures").alias("signature"))
@@ -206,4 +212,5 @@ def similar_documents(
     node = described.join(equal, ["key", "check", "size"], "left").select("id", "size", F.coalesce("node", "id").alias("node"))
     grouped = node.join(linked.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     whole = grouped.join(merged, "component", "left")
-    return whole.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("merged", "component").alias("component_id"))
+    found = whole.select("id", "size", F.coalesce("merged", "component").alias("component")).unionByName(without_id)
+    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))

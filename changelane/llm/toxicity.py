@@ -27,10 +27,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words that start the other parts of the grammar, in English, German, French and Spanish.
-THREATS = frozenset("kill hurt destroy beat shoot töten verletzen vernichten tuer frapper détruire matar golpear destruir".split())
+THREATS = frozenset(
+    [f"{verb}{ending}" for verb in "kill hurt destroy beat shoot".split() for ending in ("", "s", "ed", "ing")]
+    + "beaten shot töten töte tötet verletzen verletze verletzt vernichten vernichte vernichtet".split()
+    + "tuer tue tuerai tué frapper frappe frapperai détruire détruis détruirai".split()
+    + "matar mato mataré golpear golpeo golpearé destruir destruyo destruiré".split()
+)
 TARGETS = frozenset("you your he she they them him her du dich ihr euch sie tu toi vous il elle ils tú te usted ustedes él ella ellos".split())
-NEGATIONS = frozenset("not no never nobody isn't nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
-REPORTS = frozenset("said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
+NEGATIONS = frozenset("not no never nobody cannot nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
+REPORTS = frozenset(
+    "say said says write wrote writes call called calls quote quoted claim claimed claims sagen sagt sagte schreibt schrieb nennt nannte "
+    "dit disent écrit appelle appelé dice dicen dijo escribe escribió llama llamó".split()
+)
 CONTRASTS = frozenset("but aber sondern mais pero sino".split())
 ROLES = {"threat": THREATS, "target": TARGETS, "negation": NEGATIONS, "report": REPORTS, "contrast": CONTRASTS, "comma": {","}}
 CLAUSE_END = re.compile(r"[.!?;\n]+")
@@ -105,7 +113,9 @@ class Grammar:
     def symbols(self, word: str) -> tuple[tuple[str, ...], float]:
         """What the clause's transducer reads for a word, and the word's weight as an insult."""
         weight = self.insult(word)
-        roles = [role for role, words in ROLES.items() if word in words] + ["insult"] * (weight > 0)
+        # A contraction is two words: you're, don't.
+        core = word.partition("'")[0]
+        roles = [role for role, words in ROLES.items() if word in words or core in words or role == "negation" and word.endswith("n't")] + ["insult"] * (weight > 0)
         return tuple(roles or ["word"]), weight
 
     def accounts(self, text: str, known: dict[str, tuple[tuple[str, ...], float]]) -> list[float]:

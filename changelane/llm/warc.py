@@ -70,7 +70,7 @@ def write_archives(
         F.lit("\r\nWARC-Record-ID: "),
         urn("id"),
         F.lit("WARC-Date: "),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "),
         "url",
         F.lit("\r\nWARC-Payload-Digest: sha1:"),

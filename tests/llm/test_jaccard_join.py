@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -36,8 +37,8 @@ def edited(rng, words, changes):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("n,percent", [(4, 85), (5, 80)])
-def test_groups_equal_those_of_all_pairs(spark, n, percent):
+@pytest.mark.parametrize("n,percent,fragments", [(4, 85, None), (5, 80, jaccard_join.FRAGMENTS)])
+def test_groups_equal_those_of_all_pairs(spark, n, percent, fragments):
     rng = random.Random(n)
     texts = [None, "", " \n", "Ab c", "ab C", "ab c d", "É x", "é x"]
     passage = [f"p{i}" for i in range(60)]
@@ -53,14 +54,14 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent):
     rows = list(enumerate(texts))
     rng.shuffle(rows)
     docs = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id long, text string, size int")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs, words=n, percent=percent).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs, words=n, percent=percent, fragments=fragments).collect()}
     assert got == brute_force(sorted(rows), n, percent)
 
 
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(2, "a b c d e f"), (2, "a b c d e f"), (1, "a b c d e f"), (None, "x")], "doc_id long, text string")
     got = jaccard_join.similar_documents(docs).collect()
-    assert sorted(tuple(r) for r in got) == [(1, 2, 1), (2, 2, 1), (2, 2, 1)]
+    assert Counter(map(tuple, got)) == {(1, 2, 1): 1, (2, 2, 1): 2, (None, 1, None): 1}
     assert jaccard_join.similar_documents(docs.where("false")).count() == 0
 
 

@@ -43,3 +43,20 @@ def test_rows_with_null_or_repeated_ids_are_compared_and_masked(spark):
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (9, b), (7, c), (7, d)} and kept.count() == 4
     masked = corpus_pipeline.mask_personal_data(spark, kept, "").collect()
     assert len(masked) == 4 and all(r.text.endswith(" <email>") for r in masked)
+
+
+def test_columns_named_like_those_of_the_stages_stay(spark, tmp_path):
+    """Made-up texts and mail addresses; the extra columns have names that the stages use themselves."""
+    rng = random.Random(10)
+    prose = lambda: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(3, 9))) for _ in range(60))
+    extra = ["spans", "text_hash", "kept", "base_failed", "quality_measures", "row", "id", "label"]
+    rows = [(i, f"{prose()} a.b@mail.example", 0, *(f"{name} {i}" for name in extra)) for i in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "n_chars", *extra])
+    spark.createDataFrame([(i, 1, i % 2) for i in range(12)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert docs.columns == ["doc_id", "text", "n_chars", *extra], name
+    left = docs.collect()
+    assert len(left) == 12 and all(r[name] == f"{name} {r.doc_id}" for r in left for name in extra)
+    assert all(r.text.endswith(" <email>") for r in left)
+    assert corpus_pipeline.pack(spark, docs, "").count() == 12

@@ -52,6 +52,9 @@ def test_words_are_read_in_order_and_every_clause_counts():
     assert frames("You grumpf. You grumpf. You grumpf grumpf!") == {"aimed": 8}
     assert frames("I will hurt you. I will hurt you.") == {"threats": 2}
     assert frames("I will not hurt you. He said I hurt you") == {}
+    assert frames("You aren't a grumpf. You don't look like a grumpf") == {"negated": 4}
+    assert frames("They say you are a grumpf") == {"reported": 2}
+    assert frames("You're a grumpf. I am killing you") == {"aimed": 2, "threats": 1}
 
 
 def test_without_labels_or_texts(spark):
