@@ -24,45 +24,54 @@ def _labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/labels.parquet")
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each row as one value, so that its columns never meet a stage's own, with its text and a hash of that.
+
+    The hash tells texts apart where ids are null or repeat.
+    """
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents that score as toxic; a quarter of the labels is kept back for measuring."""
+    """Leave out documents that score as toxic; a quarter of the labels is kept back for measuring.
+
+    Null and empty texts hold nothing toxic, so they stay.
+    """
     taught = _labels(spark, source_dir).where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
     grammar = toxicity.fit(docs, taught)
     return docs.where(toxicity.score(F.col("text"), grammar) < TOXIC_FROM)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out short, repetitive and incompressible documents."""
-    judged = quality.judge(docs, quality.fit_limits(docs, _labels(spark, source_dir)))
-    return judged.where("kept").select(docs.columns)
-
-
-def _with_hash(docs: DataFrame) -> DataFrame:
-    """The documents with a hash that tells texts apart where ids are null or repeat."""
-    return docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    """Leave out short, repetitive and incompressible documents; null and empty texts are too short."""
+    rows = _rows(docs)
+    return quality.judge(rows, quality.fit_limits(rows, _labels(spark, source_dir))).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep one row: that with the smallest id, or one without an id if none has any."""
-    hashed = _with_hash(docs)
-    groups = jaccard_join.similar_documents(hashed, words=5, percent=80, id_col="text_hash").select("text_hash", "component_id").distinct()
+    """Of each group of similar texts, keep one row: that with the smallest id, or one without an id if none has any.
+
+    All null and empty texts count as one group.
+    """
+    rows = _rows(docs)
+    groups = jaccard_join.similar_documents(rows.select("text_hash", "text"), words=5, percent=80, id_col="text_hash").select("text_hash", "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_hash")).alias("first")
-    kept = hashed.select("doc_id", "text_hash").join(groups, "text_hash").groupBy("component_id").agg(first).select("first.doc_id", "first.text_hash")
+    kept = rows.select("doc_id", "text_hash").join(groups, "text_hash").groupBy("component_id").agg(first).select("first.doc_id", "first.text_hash")
     same = F.expr("d.doc_id <=> k.doc_id AND d.text_hash = k.text_hash")
-    return hashed.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    return rows.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace personal data in the texts by the name of its kind."""
+    """Replace personal data and secrets in the texts by the name of their kind; null texts stay null."""
     found = pii.find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", "text_hash", "spans").dropDuplicates(["doc_id", "text_hash"])
     same = F.expr("d.doc_id <=> f.doc_id AND d.text_hash = f.text_hash")
-    marked = _with_hash(docs).alias("d").join(found.alias("f"), same, "left").select("d.*", "f.spans")
-    text = pii.masked(F.col("text"), F.col("spans"))
-    return marked.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    marked = _rows(docs).alias("d").join(found.alias("f"), same, "left").select("d.row", pii.masked(F.col("d.text"), F.col("f.spans")).alias("text"))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return marked.select(row.alias("row")).select("row.*").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of at most 2048."""
+    """Place every document's tokens in sequences of at most 2048; null and empty texts have the end token only."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
