@@ -14,14 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelane.functions.time import OPEN_END_MICROS, text_to_long
-from changelane.operators.skew import (
-    DEFAULT_MAX_GROUP_ROWS,
-    HOT,
-    SUB,
-    assign_sub_groups,
-    has_hot_keys,
-    hot_key_stats,
-)
+from changelane.operators.skew import DEFAULT_MAX_GROUP_ROWS, NEXT, SEGMENT, cuts, in_sample, in_segments
 
 VALID_FROM = "row_valid_from"
 VALID_TO = "row_valid_to"
@@ -61,7 +54,7 @@ def scd2_validity(
     updated: str,
     offset: str,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    stats_source: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``row_valid_from``, ``row_valid_to`` and ``row_is_active``.
 
@@ -69,50 +62,21 @@ def scd2_validity(
     ordered by update time, then offset; each is valid from its update time
     to the next version's, the last one to ``OPEN_END_MICROS``.  Unchanged
     versions are not merged and tied update times give empty intervals.  NULL
-    keys form one group.  Hot keys are split into sub-groups (see
-    ``changelane.operators.skew``); the last version of a sub-group takes the
-    first update time of the next non-empty sub-group.
-
-    Hot keys are found by counting rows per key in ``stats_source`` (default
-    ``df``), a superset with the same key and ``updated`` columns such as the
-    raw log before replay removal.  When no key is hot, the plan is a single
-    window over the key.
+    keys form one group.  Keys with many versions are split into segments (see
+    ``changelane.operators.skew``); the last version of a segment takes the
+    update time with which the next one begins.
+
+    ``sample`` holds the rows of ``df`` whose offset is ``in_sample``, for
+    callers that get these more cheaply than from ``df``.
     """
     cols = df.columns
-    stats = hot_key_stats(stats_source if stats_source is not None else df, [key], updated, max_group_rows)
-    if not has_hot_keys(stats):
-        w = Window.partitionBy(key).orderBy(F.col(updated).asc(), F.col(offset).asc())
-        valid_to = F.coalesce(F.lead(updated).over(w), F.lit(OPEN_END_MICROS))
-        return df.select(
-            *[F.col(c) for c in cols],
-            F.col(updated).alias(VALID_FROM),
-            valid_to.alias(VALID_TO),
-            (valid_to == F.lit(OPEN_END_MICROS)).cast("int").alias(IS_ACTIVE),
-        )
-    base = assign_sub_groups(df, [key], updated, max_group_rows, stats=stats)
-    w = Window.partitionBy(key, SUB).orderBy(F.col(updated).asc(), F.col(offset).asc())
-    d = base.withColumn("_next_in_group", F.lead(updated).over(w))
-
-    # First update time of each sub-group of a hot key, and the one after it.
-    firsts = (
-        base.where(F.col(HOT))
-        .groupBy(key, SUB)
-        .agg(F.min(updated).alias("_first"))
-    )
-    following = firsts.select(
-        F.col(key).alias("_fk"),
-        F.col(SUB).alias("_fs"),
-        F.lead("_first").over(Window.partitionBy(key).orderBy(SUB)).alias("_next_group_first"),
-    )
-    # One row per sub-group of a hot key: bounded by rows / max_group_rows.
-    d = d.join(
-        F.broadcast(following),
-        d[key].eqNullSafe(following["_fk"]) & (d[SUB] == following["_fs"]),
-        "left",
-    )
-    valid_to = F.coalesce(
-        F.col("_next_in_group"), F.col("_next_group_first"), F.lit(OPEN_END_MICROS)
-    )
+    place = F.struct(F.col(updated).alias("at"), F.col(offset).alias("offset"))
+    if sample is None:
+        sample = df.where(F.col(offset).isNotNull() & in_sample(F.col(offset), max_group_rows))
+    d = in_segments(df, cuts(sample, key, place, max_group_rows), key, place)
+    w = Window.partitionBy(key, SEGMENT).orderBy(F.col(updated).asc(), F.col(offset).asc())
+    following = F.coalesce(F.lead(updated).over(w), F.col(NEXT)["at"])
+    valid_to = F.coalesce(following, F.lit(OPEN_END_MICROS))
     return d.select(
         *[F.col(c) for c in cols],
         F.col(updated).alias(VALID_FROM),

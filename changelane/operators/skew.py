@@ -1,117 +1,59 @@
-"""Splitting hot keys into ordered sub-groups.
+"""Splitting long groups into ordered segments.
 
-Window operators partition by an entity key.  When one key holds a large
-share of all rows (one candidate with a tenth of all interviews, a NULL key
+Window operators partition by an entity key.  When one key holds a large share
+of all rows (one candidate with a tenth of all interviews, a NULL key
 collecting every keyless row), a plain ``Window.partitionBy(key)`` sends that
-whole group to one task.  ``assign_sub_groups`` counts rows per key with a
-partially aggregated ``groupBy``; keys above ``max_group_rows`` are cut into
-contiguous ranges of an ordering column so that each (key, sub-group) holds
-about ``max_group_rows`` rows.  Operators then work per (key, sub-group) and
-stitch neighbouring sub-groups together through a small table that has one
-row per sub-group of a hot key.
+whole group to one task.  Instead, a small sample of the rows is sorted within
+each key, and every few sampled rows a segment begins.  So segments hold about
+equally many rows however unevenly these lie, and short groups stay whole.
 
-The hot-key table has at most ``rows / max_group_rows`` entries, so it is
+A segment begins with a row that is known from the sample.  What an operator
+needs from beyond a segment's end is thus at hand in the segment itself, and no
+second pass over the rows stitches segments together.
+
+The table of segments has about ``rows / rows_per_segment`` entries, so it is
 broadcast with a proven bound; everything else stays a distributed job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows one window task should hold before its key is split.
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
+# Sampled rows per segment; more make segments more even.
+SAMPLED = 16
+# Cuts of a long group that are searched together.
+SEARCHED = 64
 
-SUB = "_sub_group"
-HOT = "_hot_key"
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def hot_key_stats(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Keys holding more than ``max_group_rows`` rows, with the range cut.
-
-    One row per hot key: the key columns as ``_hk_<i>``, the least value of
-    ``order_col`` and the width of each sub-group.  ``df`` may be any
-    superset of the rows later split (for example the raw log before replay
-    removal): only the key and ``order_col`` are read, and the cut stays
-    valid for any subset of the rows.
-    """
-    keys = list(keys)
-    return (
-        df.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(order_col).alias("_lo"),
-            F.max(order_col).alias("_hi"),
-        )
-        .where(F.col("_n") > F.lit(max_group_rows))
-        .select(
-            *[F.col(k).alias(f"_hk_{i}") for i, k in enumerate(keys)],
-            F.col("_lo").alias("_hk_lo"),
-            (
-                F.floor(
-                    (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-                    * F.lit(float(max_group_rows))
-                    / F.col("_n")
-                )
-                + F.lit(1)
-            )
-            .cast("bigint")
-            .alias("_hk_width"),
-        )
-    )
+SEGMENT = "_segment"
+NEXT = "_next_segment_starts_with"
 
 
-def has_hot_keys(stats: DataFrame) -> bool:
-    """Whether any key needs splitting; a small job over the per-key counts."""
-    return not stats.isEmpty()
+def in_sample(value: Column, rows_per_segment: int) -> Column:
+    """Whether rows with ``value`` belong to the sample from which segments are cut."""
+    return F.pmod(F.xxhash64(value), F.lit(max(1, rows_per_segment // SAMPLED))) == 0
 
 
-def assign_sub_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    stats: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``_sub_group`` (0 for ordinary keys) and ``_hot_key`` columns.
+def cuts(sample: DataFrame, key: str, place: Column, rows_per_segment: int) -> DataFrame:
+    """The places where segments begin, per key with more than one segment.
 
-    ``order_col`` must be a numeric column.  Rows of a hot key are cut into
-    ranges of equal width over ``order_col``, so equal values always share a
-    sub-group and sub-groups are ordered like the values they hold.  NULL keys
-    form one group, as in a window.  ``stats`` (from ``hot_key_stats``) is
-    computed from ``df`` when not given.
+    ``place`` is a struct that orders the rows of a key and may begin a segment.
     """
-    keys = list(keys)
-    if stats is None:
-        stats = hot_key_stats(df, keys, order_col, max_group_rows)
-    cond = None
-    for i, k in enumerate(keys):
-        c = df[k].eqNullSafe(stats[f"_hk_{i}"])
-        cond = c if cond is None else cond & c
-    # At most count(df) / max_group_rows keys qualify, so the broadcast is bounded.
-    joined = df.join(F.broadcast(stats), cond, "left")
-    hot = F.col("_hk_width").isNotNull()
-    sub = F.when(
-        hot,
-        F.call_function(
-            "div", F.col(order_col) - F.col("_hk_lo"), F.col("_hk_width")
-        ),
-    ).otherwise(F.lit(0).cast("bigint"))
-    return joined.withColumn(SUB, sub).withColumn(HOT, hot).drop(
-        *[f"_hk_{i}" for i in range(len(keys))], "_hk_lo", "_hk_width"
-    )
+    step = min(SAMPLED, rows_per_segment)
+    places = sample.groupBy(F.col(key).alias("_cut_key")).agg(F.array_sort(F.collect_set(place)).alias("_places"))
+    begins = F.filter("_places", lambda _, i: (i > 0) & (i % step == 0)).alias("_cuts")
+    found = places.select("_cut_key", begins).where(F.size("_cuts") > 0)
+    return found.withColumn("_heads", F.filter("_cuts", lambda _, i: i % SEARCHED == 0))
+
+
+def in_segments(df: DataFrame, cuts: DataFrame, key: str, place: Column) -> DataFrame:
+    """Add the number of each row's segment within its key, and the place with which the next one begins, if any."""
+    # About one cut for every rows_per_segment rows, so the broadcast is bounded.
+    joined = df.join(F.broadcast(cuts), df[key].eqNullSafe(cuts["_cut_key"]), "left").withColumn("_place", place)
+    reached = lambda begins: F.size(F.filter(begins, lambda cut: cut <= F.col("_place")))
+    before = F.greatest(reached("_heads") - 1, F.lit(0)) * SEARCHED
+    number = before + reached(F.slice("_cuts", before + 1, F.lit(SEARCHED)))
+    numbered = joined.withColumn(SEGMENT, F.when(F.col("_cuts").isNotNull(), number).otherwise(0))
+    return numbered.withColumn(NEXT, F.get("_cuts", F.col(SEGMENT))).drop("_cut_key", "_cuts", "_heads", "_place")

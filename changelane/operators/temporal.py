@@ -7,14 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelane.operators.skew import (
-    DEFAULT_MAX_GROUP_ROWS,
-    HOT,
-    SUB,
-    assign_sub_groups,
-    has_hot_keys,
-    hot_key_stats,
-)
+from changelane.operators.skew import DEFAULT_MAX_GROUP_ROWS, NEXT, SEGMENT, cuts, in_sample, in_segments
 
 
 def point_in_time_join(
@@ -75,84 +68,27 @@ def next_event(
     Starts and ends are stacked and sorted per key, newest first, with a start
     placed before ends of the same time; the last end seen before a start is
     its match.  This is one sort per key instead of a join that pairs every
-    start with every later end.  Hot keys are cut into time ranges; a start
-    with no later end in its own range takes the first end of the next
-    non-empty range of its key.
+    start with every later end.  Keys with many ends are split into segments
+    that each begin with an end, which serves all starts before it that have no
+    later end in their own segment.  Starts between two ends stay together.
     """
-    payload = list(end_payload)
-    start_cols = starts.columns
+    payload = [F.col(c).alias(f"p{i}") for i, c in enumerate(end_payload)]
+    start = F.struct(*[F.col(c) for c in starts.columns])
+    end = F.struct(F.col(end_at).alias("t"), F.lit(0).alias("is_start"), *payload)
+    none = lambda df, value: F.lit(None).cast(df.select(value).schema[0].dataType)
     s = starts.where(F.col(by).isNotNull() & F.col(start_at).isNotNull()).select(
-        F.col(by).alias("_ne_key"),
-        F.col(start_at).alias("_ne_t"),
-        F.lit(0).alias("_ne_kind"),
-        F.struct(*[F.col(c) for c in start_cols]).alias("_ne_start"),
-        F.lit(None).cast(
-            _end_struct_type(ends, end_at, payload)
-        ).alias("_ne_end"),
+        F.col(by).alias("_ne_key"), F.col(start_at).alias("_ne_t"), start.alias("_ne_start"), none(ends, end).alias("_ne_end")
     )
     e = ends.where(F.col(by).isNotNull() & F.col(end_at).isNotNull()).select(
-        F.col(by).alias("_ne_key"),
-        F.col(end_at).alias("_ne_t"),
-        F.lit(1).alias("_ne_kind"),
-        F.lit(None).cast(starts.select(F.struct(*start_cols)).schema[0].dataType).alias("_ne_start"),
-        F.struct(F.col(end_at).alias("t"), *[F.col(c).alias(f"p{i}") for i, c in enumerate(payload)]).alias("_ne_end"),
+        F.col(by).alias("_ne_key"), F.col(end_at).alias("_ne_t"), none(starts, start).alias("_ne_start"), end.alias("_ne_end")
     )
-    both = s.unionByName(e)
-    order = [F.col("_ne_t").desc(), F.col("_ne_kind").asc()] + [
-        F.col(f"_ne_end.p{i}").desc_nulls_last() for i in range(len(payload))
-    ]
-    stats = hot_key_stats(both.select("_ne_key", "_ne_t"), ["_ne_key"], "_ne_t", max_group_rows)
-    if not has_hot_keys(stats):
-        w = Window.partitionBy("_ne_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        m = both.withColumn("_m", F.last("_ne_end", ignorenulls=True).over(w)).where(
-            (F.col("_ne_kind") == 0) & F.col("_m").isNotNull()
-        )
-        return m.select(
-            *[F.col(f"_ne_start.{c}").alias(c) for c in start_cols],
-            F.col("_m.t").alias("_next_at"),
-            *[F.col(f"_m.p{i}").alias(f"_next_{c}") for i, c in enumerate(payload)],
-        )
-    u = assign_sub_groups(both, ["_ne_key"], "_ne_t", max_group_rows, stats=stats)
-    w = (
-        Window.partitionBy("_ne_key", SUB)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A start stands behind all ends of its time, as only later ones match.
+    no_payload = [none(e, F.col(f"_ne_end.p{i}")).alias(f"p{i}") for i in range(len(payload))]
+    place = F.coalesce("_ne_end", F.struct(F.col("_ne_t").alias("t"), F.lit(1).alias("is_start"), *no_payload))
+    begins = cuts(e.where(in_sample(F.col("_ne_end"), max_group_rows)), "_ne_key", F.col("_ne_end"), max_group_rows)
+    both = in_segments(s.unionByName(e).withColumn("_ne_place", place), begins, "_ne_key", F.col("_ne_place"))
+    newest_first = Window.partitionBy("_ne_key", SEGMENT).orderBy(F.desc("_ne_place")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    match = F.coalesce(F.last("_ne_end", ignorenulls=True).over(newest_first), NEXT)
+    return both.withColumn("_m", match).where(F.col("_ne_start").isNotNull() & F.col("_m").isNotNull()).select(
+        "_ne_start.*", F.col("_m.t").alias("_next_at"), *[F.col(f"_m.p{i}").alias(f"_next_{c}") for i, c in enumerate(end_payload)]
     )
-    local = u.withColumn("_ne_match", F.last("_ne_end", ignorenulls=True).over(w)).where(
-        F.col("_ne_kind") == 0
-    )
-
-    # For hot keys: the first end of each sub-group, null where it has none, and of the next one that has any.
-    firsts = (
-        u.where(F.col(HOT))
-        .groupBy("_ne_key", SUB)
-        .agg(F.min("_ne_end").alias("_first_end"))
-    )
-    following = firsts.select(
-        F.col("_ne_key").alias("_fk"),
-        F.col(SUB).alias("_fs"),
-        F.first("_first_end", ignorenulls=True)
-        .over(Window.partitionBy("_ne_key").orderBy(SUB).rowsBetween(1, Window.unboundedFollowing))
-        .alias("_later_end"),
-    )
-    joined = local.join(
-        F.broadcast(following),
-        (local["_ne_key"] == following["_fk"]) & (local[SUB] == following["_fs"]),
-        "left",
-    )
-    match = F.coalesce(F.col("_ne_match"), F.col("_later_end"))
-    out = joined.select(
-        *[F.col(f"_ne_start.{c}").alias(c) for c in start_cols],
-        match.alias("_m"),
-    ).where(F.col("_m").isNotNull())
-    return out.select(
-        *start_cols,
-        F.col("_m.t").alias("_next_at"),
-        *[F.col(f"_m.p{i}").alias(f"_next_{c}") for i, c in enumerate(payload)],
-    )
-
-
-def _end_struct_type(ends: DataFrame, end_at: str, payload: Sequence[str]):
-    return ends.select(
-        F.struct(F.col(end_at).alias("t"), *[F.col(c).alias(f"p{i}") for i, c in enumerate(payload)])
-    ).schema[0].dataType

@@ -36,6 +36,8 @@ STAGING = {
 }
 # How each staged model is published when a warehouse is used.
 STORED_STAGING = {"stg_employee": "table", "stg_interview": "merge"}
+# Merged history is kept in buckets of so many neighbouring offsets: new changes meet in the last ones.
+OFFSETS_PER_BUCKET = 5_000_000
 
 MODEL_ORDER = [
     "stg_candidate", "stg_employee", "stg_interview", "stg_skill", "stg_job_function",
@@ -108,7 +110,7 @@ class HiringPipeline:
             if how == "merge" and not self.merge:
                 return self.warehouse.write_table(df, name)
             if how == "merge":
-                return self.warehouse.merge_by_key(df, name, "offset")
+                return self.warehouse.merge_by_key(df, name, "offset", F.floor(F.col("offset") / OFFSETS_PER_BUCKET))
             return self.warehouse.publish_view(df, name)
 
         return self._memo(name, build)

@@ -17,7 +17,7 @@ from changelane.operators.history import (
     scd2_validity,
 )
 from changelane.operators.mapping import ColumnSpec, custom_expression
-from changelane.operators.skew import DEFAULT_MAX_GROUP_ROWS
+from changelane.operators.skew import DEFAULT_MAX_GROUP_ROWS, in_sample
 
 
 def staging_model(
@@ -40,12 +40,11 @@ def staging_model(
        validity columns.
     """
     d = dedup_replays(raw, offset=offset, updated=updated)
-    d = d.withColumn("_stg_u", text_to_long(updated)).withColumn("_stg_o", text_to_long(offset))
-    # Hot keys are counted on the raw log: two columns, no replay removal needed.
-    counts_from = raw.select(primary_key, text_to_long(updated).alias("_stg_u"))
-    d = scd2_validity(
-        d, primary_key, "_stg_u", "_stg_o", max_group_rows=max_group_rows, stats_source=counts_from
-    )
+    numbered = lambda df: df.withColumn("_stg_u", text_to_long(updated)).withColumn("_stg_o", text_to_long(offset))
+    # Replays share their offset, so removing them from a sample of offsets gives a sample of what is left.
+    number = text_to_long(offset)
+    sample = dedup_replays(raw.where(number.isNotNull() & in_sample(number, max_group_rows)), offset=offset, updated=updated)
+    d = scd2_validity(numbered(d), primary_key, "_stg_u", "_stg_o", max_group_rows=max_group_rows, sample=numbered(sample))
     d = filter_versions(d, filter_condition)
     return d.select(
         *[custom_expression(s) for s in specs],

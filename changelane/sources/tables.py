@@ -4,17 +4,26 @@ Tables live under a storage root on shared storage.  By default that is a
 fresh folder below the session's ``spark.checkpoint.dir`` so that every
 executor sees it and lineage can be cut by reading a written table back.
 
-Every write goes to a new numbered version folder and the table then points
-at it.  Parquet has no MERGE and a folder cannot be overwritten while it is
-being read, so a merge reads version ``n`` and writes version ``n + 1``.
+Every full write goes to a new numbered version folder and the table then
+points at it.  Parquet has no MERGE and a folder cannot be overwritten while it
+is being read, so merged tables are kept in buckets, each in a folder of its own.
+A merge writes new folders for the buckets that it touches and then publishes a
+new list of the table's folders; all other buckets keep their files.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Ending of the table that lists another one's buckets, and the column that says which bucket a row is in.
+BUCKETS = "__buckets"
+BUCKET = "__bucket"
+HASH_BUCKETS = 256
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -75,14 +84,23 @@ class Warehouse:
         return f"{self.root}/{name}/v{versions[-1]}" if versions else None
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.current_path(name) is not None or bool(self._buckets(name))
 
     def table(self, name: str) -> DataFrame:
+        if buckets := self._buckets(name):
+            schema = StructType.fromJson(json.loads(buckets[0].schema))
+            return self.spark.read.schema(schema).parquet(*(b.path for b in buckets))
         path = self.current_path(name)
         if path is None:
             raise KeyError(f"table {name!r} has not been written under {self.root}")
         return self.spark.read.parquet(path)
 
+    def _buckets(self, name: str) -> list[Row]:
+        """(bucket, path, version, schema) of a table kept in buckets; none if a full write has replaced it since."""
+        path = self.current_path(f"{name}{BUCKETS}")
+        rows = self.spark.read.parquet(path).collect() if path else []
+        return sorted(rows) if rows and rows[0].version == len(self._versions(name)) else []
+
     # -- materialisations ----------------------------------------------------
     def write_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace a stored table with ``df`` and return the stored rows.
@@ -115,18 +133,45 @@ class Warehouse:
         df.createOrReplaceTempView(name)
         return df
 
-    def merge_by_key(self, batch: DataFrame, name: str, key: str) -> DataFrame:
+    def merge_by_key(self, batch: DataFrame, name: str, key: str, bucket: Column | None = None) -> DataFrame:
         """Upsert ``batch`` into a stored table on ``key``.
 
         Stored rows whose key appears in the batch are replaced, new keys are
         inserted and no stored row is deleted.  Creates the table if missing.
         """
-        if not self.exists(name):
-            return self.write_table(batch, name)
-        target = self.table(name)
         # Store the batch once so the merge does not compute it twice.
         batch = self.write_table(batch, f"{name}__batch")
-        batch_keys = batch.select(key).where(F.col(key).isNotNull())
-        kept = target.join(batch_keys, on=key, how="left_anti")
-        merged = kept.unionByName(batch.select(*target.columns))
-        return self.write_table(merged, name)
+        return self.replace_by_key(batch, name, key, batch.select(key).where(F.col(key).isNotNull()), bucket)
+
+    def replace_by_key(self, rows: DataFrame, name: str, key: str, keys: DataFrame, bucket: Column | None = None) -> DataFrame:
+        """Put ``rows`` in place of all stored rows whose ``key`` is among ``keys``, NULL included.
+
+        ``bucket`` is a whole number from the key that says where its rows are
+        kept: ranges suit growing numbers, whose new rows then meet in the last
+        bucket; without it keys are spread by their hash.  It has to be the same
+        for every change of a table.  A table that was written whole is put into
+        buckets by its first change.
+        """
+        number = (F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS)) if bucket is None else bucket).cast("long")
+        stored = {b.bucket: b.path for b in self._buckets(name)}
+        changed = keys.select(key).distinct()
+        if stored:
+            touched = {r[0] for r in changed.select(number).unionByName(rows.select(number)).distinct().collect()}
+            old = [path for b, path in stored.items() if b in touched]
+            current = self.spark.read.schema(rows.schema).parquet(*old) if old else rows.where("false")
+        else:
+            touched = set()
+            current = self.table(name).select(rows.columns) if self.exists(name) else rows.where("false")
+        kept = current.alias("c").join(changed.alias("k"), F.col(f"c.{key}").eqNullSafe(F.col(f"k.{key}")), "left_anti")
+        folder = f"{self.root}/{name}/b{uuid.uuid4().hex}"
+        numbered = kept.unionByName(rows).withColumn(BUCKET, F.coalesce(number, F.lit(-1)))
+        numbered.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
+        written = {int(d.split("=")[1]): f"{folder}/{d}" for d in self._fs.list_dirs(folder) if d.startswith(f"{BUCKET}=")}
+        paths = {b: path for b, path in stored.items() if b not in touched} | written
+        if not paths:
+            return self.write_table(rows, name)
+        listed = [(b, path, len(self._versions(name)), rows.schema.json()) for b, path in paths.items()]
+        self.write_table(self.spark.createDataFrame(listed, "bucket LONG, path STRING, version INT, schema STRING").coalesce(1), f"{name}{BUCKETS}")
+        table = self.table(name)
+        table.createOrReplaceTempView(name)
+        return table

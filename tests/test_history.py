@@ -1,9 +1,12 @@
 """Replay removal and SCD2 validity, including the split of hot keys."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from changelane.functions.time import OPEN_END_MICROS
 from changelane.operators.history import dedup_replays, scd2_validity
+from changelane.operators.skew import SEGMENT, cuts, in_segments
 from changelane.operators.temporal import next_event
 from tests.compare import spark_rows
 
@@ -85,3 +88,34 @@ def test_next_event_finds_ends_beyond_ranges_without_any(spark):
     for limit in (8, 30, 1000):
         got = next_event(starts, ends, "c", "t", "t", ["eid"], max_group_rows=limit).collect()
         assert sorted((r["t"], r["_next_eid"]) for r in got) == [(t, 1000) for t in range(100)]
+
+
+def test_segments_hold_equally_many_rows_whatever_their_times(spark):
+    # One outlying time, many equal times and a NULL key.
+    times = [*range(900), 10**15] + [5] * 300
+    rows = [(i, "k" if i % 3 else None, t) for i, t in enumerate(times)]
+    df = _versions(spark, rows)
+    place = F.struct("u", "o")
+    found = in_segments(df, cuts(df, "k", place, 16), "k", place)
+    sizes = [r["count"] for r in found.groupBy("k", SEGMENT).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) == 16
+    got = {r["o"]: r["row_valid_to"] for r in scd2_validity(df, "k", "u", "o", max_group_rows=16).collect()}
+    for key in ("k", None):
+        own = sorted((u, o) for o, k, u in rows if k == key)
+        assert [got[o] for _, o in own] == [u for u, _ in own[1:]] + [OPEN_END_MICROS]
+
+
+def test_next_event_equals_brute_force_for_any_segment_size(spark):
+    rng = random.Random(4)
+    starts = [(i, rng.choice("aaab"), rng.choice([5, rng.randint(0, 400)])) for i in range(300)] + [(900, None, 1), (901, "a", None)]
+    ends = [(rng.choice("aaac"), rng.choice([7, rng.randint(0, 400)]), rng.choice([None, *range(9)])) for _ in range(300)] + [("a", 10**15, 1), (None, 500, 1)]
+    want = {}
+    for i, k, t in starts:
+        later = [(e, p is not None, p or 0) for c, e, p in ends if k is not None and c == k and t is not None and e > t]
+        if later:
+            e, known, p = min(later)
+            want[i] = (e, p if known else None)
+    s, e = spark.createDataFrame(starts, "id int, c string, t long"), spark.createDataFrame(ends, "c string, t long, p int")
+    for rows in (2, 16, 100, 10**6):
+        got = next_event(s, e, "c", "t", "t", ["p"], max_group_rows=rows).collect()
+        assert {r["id"]: (r["_next_at"], r["_next_p"]) for r in got} == want and len(got) == len(want), rows
