@@ -94,6 +94,8 @@ ACCOUNTS = ("bare", "aimed", "negated", "reported", "threats", "words", "density
 STEMS = range(4, 13)
 #: The most that a text without any insult or threat scores, whatever its length.
 UNMATCHED = 0.2
+#: Words that a task remembers; it starts anew beyond this number.
+REMEMBERED = 100_000
 
 
 @dataclass
@@ -118,15 +120,14 @@ class Grammar:
         roles = [role for role, words in ROLES.items() if word in words or core in words or role == "negation" and word.endswith("n't")] + ["insult"] * (weight > 0)
         return tuple(roles or ["word"]), weight
 
-    def accounts(self, text: str, known: dict[str, tuple[tuple[str, ...], float]]) -> list[float]:
+    def accounts(self, text: str, known: Known) -> list[float]:
+        if len(known) > REMEMBERED:
+            known.clear()
         totals = dict.fromkeys(ACCOUNTS, 0.0)
         n_words = 0
         for clause in CLAUSE_END.split(text.lower()):
             tokens = TOKEN.findall(clause)
             n_words += len(tokens) - tokens.count(",")
-            for token in tokens:
-                if token not in known:
-                    known[token] = self.symbols(token)
             read = [known[token] for token in tokens]
             if not any(weight or symbols[0] == "threat" for symbols, weight in read):
                 continue
@@ -153,11 +154,22 @@ class Grammar:
         return np.where(accounts[:, :5].any(axis=1), likely, np.minimum(likely, UNMATCHED))
 
 
+class Known(dict[str, tuple[tuple[str, ...], float]]):
+    """What a grammar says of each word, looked up when a task first meets it."""
+
+    def __init__(self, grammar: Grammar):
+        self.grammar = grammar
+
+    def __missing__(self, word: str) -> tuple[tuple[str, ...], float]:
+        self[word] = self.grammar.symbols(word)
+        return self[word]
+
+
 def _accounts(text: Column, grammar: Grammar) -> Column:
     @F.arrow_udf("array<double>")
     def account(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = Known(grammar)
         for texts in batches:
-            known: dict[str, tuple[tuple[str, ...], float]] = {}
             yield pa.array([grammar.accounts(t.as_py() or "", known) for t in texts], pa.list_(pa.float64()))
 
     return account(text)
@@ -249,8 +261,8 @@ def score(text: Column, grammar: Grammar) -> Column:
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = Known(grammar)
         for texts in batches:
-            known: dict[str, tuple[tuple[str, ...], float]] = {}
             accounts = [grammar.accounts(t.as_py() or "", known) for t in texts]
             yield pa.array(grammar.score(np.array(accounts).reshape(-1, len(ACCOUNTS))))
 

@@ -31,7 +31,7 @@ def test_unseen_texts_are_told_apart(spark):
 
 def test_frames_keep_separate_accounts():
     grammar = toxicity.Grammar({"grumpf": 2.0, "grumpf ": 3.0})
-    accounts = lambda text: dict(zip(toxicity.ACCOUNTS, grammar.accounts(text, {}), strict=True))
+    accounts = lambda text: dict(zip(toxicity.ACCOUNTS, grammar.accounts(text, toxicity.Known(grammar)), strict=True))
     assert accounts("A grumpf.")["bare"] == 3 and accounts("Grumpfish")["bare"] == 2
     assert accounts("You grumpf!")["aimed"] == 3
     assert accounts("You are not a grumpf")["negated"] == 3
@@ -42,7 +42,7 @@ def test_frames_keep_separate_accounts():
 def test_words_are_read_in_order_and_every_clause_counts():
     """Made-up sentences about an invented insult."""
     grammar = toxicity.Grammar({"grumpf": 2.0})
-    frames = lambda text: {k: v for k, v in zip(toxicity.ACCOUNTS[:5], grammar.accounts(text, {}), strict=False) if v}
+    frames = lambda text: {k: v for k, v in zip(toxicity.ACCOUNTS[:5], grammar.accounts(text, toxicity.Known(grammar)), strict=False) if v}
     assert frames("Not sure why, but you are a grumpf") == {"aimed": 2}
     assert frames("He is not here, you grumpf") == {"aimed": 2}
     assert frames("You are not a grumpf, a grumpf or grumpf") == {"negated": 6}
