@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,21 @@ from changelane.llm import jaccard_join, packing, pii, quality, toxicity
 from changelane.llm.storage import new_folder
 
 TOXIC_FROM = 0.3
+#: Documents that Python workers get at a time; texts are long, so Spark's default would fill their memory.
+DOCUMENTS_PER_BATCH = 1_000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage with ``DOCUMENTS_PER_BATCH`` set for the session, as Spark reads it when the result is written."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
+        return stage(spark, docs, source_dir)
+
+    return run_stage
 
 
 def _labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,6 +48,7 @@ def _rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out documents that score as toxic; a quarter of the labels is kept back for measuring.
 
@@ -42,12 +59,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     return docs.where(toxicity.score(F.col("text"), grammar) < TOXIC_FROM)
 
 
+@in_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out short, repetitive and incompressible documents; null and empty texts are too short."""
     rows = _rows(docs)
     return quality.judge(rows, quality.fit_limits(rows, _labels(spark, source_dir))).where("kept").select("row.*")
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of each group of similar texts, keep one row: that with the smallest id, or one without an id if none has any.
 
@@ -61,6 +80,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     return rows.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
+@in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data and secrets in the texts by the name of their kind; null texts stay null."""
     found = pii.find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", "text_hash", "spans").dropDuplicates(["doc_id", "text_hash"])
@@ -70,12 +90,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return marked.select(row.alias("row")).select("row.*").select(docs.columns)
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of at most 2048; null and empty texts have the end token only."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", drop_toxic),
     ("quality rules", drop_low_quality),
     ("near duplicates", drop_near_duplicates),
