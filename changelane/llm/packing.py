@@ -13,24 +13,20 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from codecs import charmap_decode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from changelane.llm.storage import new_folder
-from changelane.llm.words import portions
 
 #: Words that a task remembers; it starts anew beyond this number.
-REMEMBERED = 300_000
-#: Bytes of text whose words are looked up together.
-PORTION = 2_000_000
+REMEMBERED = 400_000
 PUNCTUATION = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 #: Byte-level vocabularies write bytes that do not print as letters from U+0100 on, in order.
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
@@ -43,59 +39,48 @@ FOLDED = bytes(32 if b in b"\t\n\v\f\r" else ord(chr(b).lower()) if b < 128 else
 PORTIONS = 64
 
 
-class _Words:
-    """Ids of words, as little-endian 32-bit numbers, for a tokenizer that drops white space.
+class _Words(dict[str, bytes]):
+    """Ids of words, as little-endian 32-bit numbers, each encoded when it is first asked for.
 
-    New words are cut where no token can reach across, and the distinct parts
-    are encoded together.  Each part's last token has the vocabulary's mark for
-    the end of a word, which tells the parts' ids apart.
+    The tokenizer drops white space, so words can be encoded one by one.
+    Letters and the punctuation behind them never share a token, so they are
+    looked up on their own; anything else takes the tokenizer's own way.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.parts_only, self.ends = _tokenizers(path)
-        self.known: dict[str, bytes] = {}
-
-    def encoded(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text."""
-        split = [t.decode().split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {w: self._parts(w) for w in words}
-        distinct = list({p for of_word in parts.values() for p in of_word})
-        ids = np.array(self.parts_only.encode_batch_fast([" ".join(distinct)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist() if distinct else []
-        packed = ids.tobytes()
-        found = {p: packed[start:end] for p, start, end in zip(distinct, [0, *ends], ends, strict=False)}
-        self.known |= {w: b"".join([found[p] for p in of_word]) for w, of_word in parts.items()}
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        """A word's parts, in the vocabulary's letters for bytes."""
+        self.tokenizer = _tokenizer(path)
+        self.tokenize = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
         if word.isascii():
             plain = word
         else:
             plain = word.lower() if max(word) <= LATIN else self.tokenizer.normalizer.normalize_str(word)
         # Normalised first, since a letter may turn into one with a mark that shares a token with what follows.
         core = plain.rstrip(PUNCTUATION)
-        if core.isalpha():
-            letters = core if core.isascii() else charmap_decode(core.encode(), "strict", BYTE_LETTERS)[0]
-            return (letters, plain[len(core) :]) if core != plain else (letters,)
-        return tuple(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        if not core.isalpha():
+            ids = self._ids(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        elif core == plain:
+            ids = self._ids((plain if plain.isascii() else charmap_decode(plain.encode(), "strict", BYTE_LETTERS)[0],))
+        else:
+            ids = self[core] + self[plain[len(core) :]]
+        self[word] = ids
+        return ids
+
+    def _ids(self, parts: Iterable[str]) -> bytes:
+        """The ids of parts that no token crosses, in the vocabulary's letters for bytes."""
+        return array("I", [t.id for p in parts for t in self.tokenize(p)]).tobytes()
+
+    def encoded(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode().translate(FOLDED).decode().split(" ")))
 
 
 @lru_cache(maxsize=1)
-def _tokenizers(path: str) -> tuple[Tokenizer, Tokenizer, np.ndarray]:
-    """The tokenizer, one with its vocabulary that takes parts as they are, and which ids end a part."""
-    whole = Tokenizer.from_file(path)
-    parts_only = Tokenizer(whole.model)
-    parts_only.pre_tokenizer = WhitespaceSplit()
-    suffix = whole.model.end_of_word_suffix
-    ends = np.zeros(whole.get_vocab_size(), bool)
-    ends[[i for token, i in whole.get_vocab(False).items() if token.endswith(suffix)]] = True
-    return whole, parts_only, ends
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 def _pieces(text: Column, path: str, capacity: int, end_id: int) -> Column:
@@ -105,7 +90,8 @@ def _pieces(text: Column, path: str, capacity: int, end_id: int) -> Column:
         known, end = _Words(path), struct.pack("<I", end_id)
         for texts in batches:
             out = []
-            for ids in (i + end for part in portions(texts, PORTION, FOLDED) for i in known.encoded(part)):
+            for t in texts:
+                ids = known.encoded(t.as_py() or "") + end
                 parts = (ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))
                 out.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in parts])
             yield pa.array(out, kind)

@@ -69,10 +69,10 @@ def test_words_are_encoded_as_within_a_text():
     tokenizer.encode_special_tokens = True
     parts = ["İ", "TÜRKİYE", "GAZETESİ", "e\u0301", "\u0307", "É", "Σ", "ß", "'s", "'", "don't", ".", "...", "!?", "9", "½", "日本", "a", "B", "\xa0", "\u2003", "\r", "\x1c", " ", " ", "ǅ", "ª", "\ufb01", "|", "#"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(3000)]
-    for of_portion in (texts[:10], texts):
-        folded = [t.encode().translate(packing.FOLDED) for t in of_portion]
-        for text, ids in zip(of_portion, packing._Words(PATH).encoded(folded), strict=True):
-            assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    known = packing._Words(PATH)
+    for text in texts:
+        ids = known.encoded(text)
+        assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_documents(spark):
