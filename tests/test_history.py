@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from changelane.functions.time import OPEN_END_MICROS
 from changelane.operators.history import dedup_replays, scd2_validity
+from changelane.operators.mapping import ColumnSpec
 from changelane.operators.skew import SEGMENT, cuts, in_segments
 from changelane.operators.temporal import next_event
+from changelane.plans.staging import staging_model
 from tests.compare import spark_rows
 
 SCHEMA = "_offset string, k string, v string, _updated_micros string"
@@ -119,3 +121,26 @@ def test_next_event_equals_brute_force_for_any_segment_size(spark):
     for rows in (2, 16, 100, 10**6):
         got = next_event(s, e, "c", "t", "t", ["p"], max_group_rows=rows).collect()
         assert {r["id"]: (r["_next_at"], r["_next_p"]) for r in got} == want and len(got) == len(want), rows
+
+
+def test_staging_shuffles_whole_rows_once(spark):
+    """Made-up changes with replays, copies and moved offsets equal a plain reading, and one exchange alone carries all columns."""
+    rng = random.Random(6)
+    rows = [(str(rng.randint(1, 90)), rng.choice(["a", "b", "c", None]), str(t), str(t)) for t in rng.sample(range(1000), 300)]
+    rows += rows[::7]
+    log = spark.createDataFrame(rows, SCHEMA)
+    specs = [ColumnSpec("_offset", "offset", "NUMBER", 1), ColumnSpec("k", "id", "VARCHAR", 2), ColumnSpec("v", "v", "VARCHAR", 3)]
+    last = {}
+    for o, k, v, u in rows:
+        last[o] = max(last.get(o, (-1,)), (int(u), int(o), k, v), key=lambda x: x[0])
+    want = set()
+    for key in ("a", "b", "c", None):
+        own = sorted(x[:2] + x[3:] for x in last.values() if x[2] == key)
+        ends = [x[0] for x in own[1:]] + [OPEN_END_MICROS]
+        want |= {(o, key, v, u, end, int(end == OPEN_END_MICROS)) for (u, o, v), end in zip(own, ends, strict=True)}
+    for limit in (16, 10**6):
+        staged = staging_model(log, specs, "k", max_group_rows=limit)
+        got = [tuple(r) for r in staged.collect()]
+        assert set(got) == want and len(got) == len(want)
+    plan = staging_model(log, specs, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 4
