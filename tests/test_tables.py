@@ -1,5 +1,6 @@
 """Merged tables equal a merge by hand, and buckets that a merge doesn't touch keep their files."""
 
+import os
 import random
 import tempfile
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from changelane.operators.mapping import ColumnSpec
 from changelane.plans.staging import staging_model
 from changelane.sources.tables import Warehouse
+from changelane.streaming.dedup import StreamingDedup
 from changelane.streaming.history import StreamingHistory
 from tests.compare import diff, spark_rows
 
@@ -57,3 +59,23 @@ def test_filtered_history_equals_a_rebuild_after_offsets_move(spark):
         job.process_batch(spark.createDataFrame(rows[batch * 30 : batch * 30 + 30], raw.schema), batch)
     got, want = spark_rows(job.warehouse.table("history")), spark_rows(staging_model(raw, specs, "id", "v = 'shown'"))
     assert got == want, diff(got, want)
+
+
+def test_the_first_merge_writes_a_table_once(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    wh = Warehouse(spark, root)
+    wh.merge_by_key(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), "t", "k")
+    assert os.listdir(root) == ["t"] and wh.table("t").count() == 2
+
+
+def test_late_replays_touch_their_own_buckets_only(spark):
+    """Made-up changes: offset 3 is replayed with an older and with a newer update."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    job = StreamingDedup(wh, "log")
+    frame = lambda *rows: spark.createDataFrame(list(rows), "_offset string, v string, _updated_micros string")
+    job.process_batch(frame(("3", "a", "20"), ("9000000", "b", "5")), 0)
+    far = {f for f in files(wh.table("log")) if "__bucket=1" in f}
+    for batch, row in enumerate([("3", "old", "10"), ("3", "new", "30"), ("3", "new", "30")], 1):
+        job.process_batch(frame(row), batch)
+        assert far and far <= files(wh.table("log"))
+    assert sorted(map(tuple, wh.table("log").collect())) == [("3", "new", "30"), ("9000000", "b", "5")]
