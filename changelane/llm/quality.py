@@ -95,20 +95,18 @@ def _curve(known: dict[int, float]) -> np.ndarray:
     return np.interp(every, x, y) + slope * (every - np.clip(every, x[0], x[-1]))
 
 
-def fit_limits(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, tail: float = 0.01, margin: float = 0.05, least: int = 30) -> DataFrame:
+def fit_limits(docs: DataFrame, labels: DataFrame, *, tail: float = 0.01, margin: float = 0.05, least: int = 30) -> DataFrame:
     """(band, low, high): the compression ratios that good documents of each length have.
 
-    ``labels`` holds doc_id and quality, 1 for good.  At most ``sample_rows``
-    good documents are measured, those with the smallest hashes of their id.
-    A limit lies ``margin`` beyond the ``tail`` quantile.  A band with fewer
+    ``labels`` holds doc_id and quality, 1 for good.  All good documents count.
+    Texts are measured where they lie, so only their measures are shuffled.  A limit lies ``margin`` beyond the ``tail`` quantile.  A band with fewer
     than ``least`` documents gets its limits from the other bands, widened to
     hold its own good documents; if only one band has enough, shorter texts have
     no upper limit.  Chunks are band -1.  One row per band, so the table stays
     small whatever the input.
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    sample = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    seen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(measures(F.col("text")).alias("m")).select("m.*")
+    seen = docs.select("doc_id", measures(F.col("text")).alias("m")).join(good, "doc_id", "left_semi").select("m.*")
     whole = F.struct(_band(F.col("n_bytes")).alias("band"), F.col("ratio").alias("low"), F.col("ratio").alias("high"))
     chunk = F.struct(F.lit(-1).alias("band"), F.col("chunk_low").alias("low"), F.col("chunk_high").alias("high"))
     found = (

@@ -56,3 +56,11 @@ def test_without_labels_only_the_counts_decide(spark):
     limits = quality.fit_limits(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r.doc_id: r.kept for r in quality.judge(docs, limits).collect()} == {1: False, 2: True}
     assert quality.judge(docs.where("false"), limits).count() == 0
+
+
+def test_every_good_document_counts(spark):
+    """Far more good texts than once were measured: a rare kind of them still sets the limits of its length."""
+    docs = spark.range(21_000).selectExpr("id AS doc_id", "CASE WHEN id % 700 = 0 THEN repeat('ab ', 700) ELSE 'one two' END AS text")
+    limits = quality.fit_limits(docs, docs.selectExpr("doc_id", "1 AS quality"), least=30)
+    found = {r.band: r for r in limits.collect()}
+    assert found[22].low < found[22].high < 0.1 < found[5].low
