@@ -6,11 +6,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from changelane.operators.history import latest_versions
 from changelane.operators.mapping import ColumnSpec
 from changelane.plans.staging import staging_model
 from changelane.sources.tables import Warehouse
+from changelane.streaming import history
 from changelane.streaming.dedup import StreamingDedup
-from changelane.streaming.history import StreamingHistory
+from changelane.streaming.history import DerivedTable, StreamingHistory
 from tests.compare import diff, spark_rows
 
 SCHEMA = "k long, v string"
@@ -79,3 +81,26 @@ def test_late_replays_touch_their_own_buckets_only(spark):
         job.process_batch(frame(row), batch)
         assert far and far <= files(wh.table("log"))
     assert sorted(map(tuple, wh.table("log").collect())) == [("3", "new", "30"), ("9000000", "b", "5")]
+
+
+def test_current_state_is_rewritten_near_changed_offsets_only(spark, monkeypatch):
+    """Made-up changes that move on through the queue, with a late one, a moved offset, a null key and a repeated batch."""
+    monkeypatch.setattr(history, "OFFSETS_PER_RANGE", 10)
+    monkeypatch.setattr(history, "OFFSETS_PER_BUCKET", 100)
+    specs = [ColumnSpec("_offset", "offset", "NUMBER", 1), ColumnSpec("id", "id", "VARCHAR", 2)]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    job = StreamingHistory(wh, "history", "id", specs, derived=[DerivedTable("current", "id", latest_versions)])
+    batches = [[(str(o), f"k{o // 7}", str(o)) for o in range(start, start + 110)] for start in range(0, 500, 100)]
+    batches[3] += [("150", "k60", "900"), ("7", "k1", "3"), ("390", None, "390")]
+    batches[4] += [("391", None, "391")]
+    frame = lambda rows: spark.createDataFrame(rows, "_offset string, id string, _updated_micros string")
+    for number, rows in enumerate(batches):
+        before = files(wh.table("current")) if number else set()
+        for _ in range(1 + (number == 3)):
+            job.process_batch(frame(rows), number)
+        kept = {f for f in before if "__bucket=0" in f}
+        assert number in (0, 1, 3) or kept and kept <= files(wh.table("current"))
+    whole = staging_model(frame([r for rows in batches for r in rows]), specs, "id")
+    for table, want in (("history", whole), ("current", latest_versions(whole))):
+        got, want = spark_rows(wh.table(table)), spark_rows(want)
+        assert got == want, (table, diff(got, want))
