@@ -21,11 +21,14 @@ from dataclasses import dataclass, field
 from itertools import product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changelane.llm.storage import new_folder
+
 # Words that start the other parts of the grammar, in English, German, French and Spanish.
 THREATS = frozenset(
     [f"{verb}{ending}" for verb in "kill hurt destroy beat shoot".split() for ending in ("", "s", "ed", "ing")]
@@ -103,8 +106,6 @@ class Grammar:
     """Insult stems with weights; a stem that ends in a blank stands for the whole word."""
 
     stems: dict[str, float]
-    mean: list[float] = field(default_factory=lambda: [0.0] * len(ACCOUNTS))
-    scale: list[float] = field(default_factory=lambda: [1.0] * len(ACCOUNTS))
     weights: list[float] = field(default_factory=lambda: [0.0] * (len(ACCOUNTS) + 1))
 
     def insult(self, word: str) -> float:
@@ -149,8 +150,7 @@ class Grammar:
         return list(totals.values())
 
     def score(self, accounts: np.ndarray) -> np.ndarray:
-        x = (accounts - self.mean) / self.scale
-        likely = 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
+        likely = 1 / (1 + np.exp(-np.clip(accounts @ self.weights[1:] + self.weights[0], -30, 30)))
         return np.where(accounts[:, :5].any(axis=1), likely, np.minimum(likely, UNMATCHED))
 
 
@@ -216,43 +216,34 @@ def _choose_stems(counts: DataFrame, halves: tuple[int, ...], totals: dict[int,
     return {r.stem: r.bound for r in clear.orderBy(F.desc("bound"), "stem").limit(max_stems).collect()}
 
 
-def _fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Logistic regression by Newton's method, the intercept first and not penalised."""
-    x = np.column_stack([np.ones(len(x)), x])
-    ridge = np.diag([1e-6, *[penalty] * (x.shape[1] - 1)])
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
-    return w
+def _fit_weights(seen: DataFrame, texts: int) -> list[float]:
+    """Logistic regression of ``toxic`` on the accounts ``x``, the intercept first and not penalised."""
+    model = LogisticRegression(labelCol="toxic", regParam=1 / texts).fit(seen.select("toxic", array_to_vector("x").alias("features")))
+    return [model.intercept, *model.coefficients.tolist()]
 
 
-def fit(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, max_stems: int = 5_000) -> Grammar:
+def fit(docs: DataFrame, labels: DataFrame, *, max_stems: int = 5_000) -> Grammar:
     """Learn a grammar from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``sample_rows`` labelled rows are read, up to half of them toxic,
-    those with the smallest hashes of their id, and at most ``max_stems``
-    stems kept.  Rows with a null id or label are left out.  The coefficients
-    are learned from each half of the sample with the stems of the other half.
-    Without texts of both kinds no stems are known.
+    All labelled texts count; they are stored once, as they are read three times.
+    At most ``max_stems`` stems are kept.  Rows with a null id or label are left
+    out.  The coefficients are learned from each half of the texts with the stems
+    of the other half.  Without texts of both kinds no stems are known.
     """
+    spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
-    order = F.xxhash64("doc_id"), "doc_id"
-    sample = known.where("toxic = 1").orderBy(*order).limit(sample_rows // 2).unionByName(known.where("toxic = 0").orderBy(*order).limit(sample_rows // 2))
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).alias("half")
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text", half)
+    folder = new_folder(spark, "labelled-texts")
+    docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text", half).write.parquet(folder)
+    labelled = spark.read.parquet(folder)
     counts = _stem_counts(labelled).where("bad0 + bad1 >= 3").checkpoint()
     totals = {h: (r[f"bad{h}"], r[f"n{h}"]) for r in counts.where("stem = ''").collect() for h in (0, 1)}
-    rows = []
-    for own, other in ((0, 1), (1, 0)):
-        taught = Grammar(_choose_stems(counts, (other,), totals, max_stems))
-        rows.append(labelled.where(f"half = {own}").select("toxic", _accounts(F.col("text"), taught).alias("x")).toPandas())
     grammar = Grammar(_choose_stems(counts, (0, 1), totals, max_stems))
-    seen = pd.concat(rows)
-    if seen["toxic"].nunique() == 2:
-        x = np.stack(seen["x"].to_numpy())
-        grammar.mean, grammar.scale = x.mean(axis=0), x.std(axis=0) + 1e-9
-        grammar.weights = _fit_weights((x - grammar.mean) / grammar.scale, seen["toxic"].to_numpy(float))
+    kinds = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    if len(kinds) == 2:
+        taught = {own: Grammar(_choose_stems(counts, (other,), totals, max_stems)) for own, other in ((0, 1), (1, 0))}
+        halves = [labelled.where(f"half = {own}").select("toxic", _accounts(F.col("text"), g).alias("x")) for own, g in taught.items()]
+        grammar.weights = _fit_weights(halves[0].unionByName(halves[1]).checkpoint(), sum(kinds.values()))
     return grammar
 
 

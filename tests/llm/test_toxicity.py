@@ -29,6 +29,16 @@ def test_unseen_texts_are_told_apart(spark):
     assert len(wrong) <= 4
 
 
+def test_every_labelled_text_teaches(spark):
+    """Made-up texts: an invented insult that only a few of very many toxic texts have is learned, whichever they are."""
+    ids = [r.id for r in spark.range(10_100).orderBy(F.xxhash64("id")).collect()]
+    toxic = [(i, "grumpflet" if place < 10_000 else "snorkzot") for place, i in enumerate(ids)]
+    clean = [(i, f"{'abcde'[i % 5]}ran mis") for i in range(20_000, 25_000)]
+    docs = spark.createDataFrame(toxic + clean, "doc_id long, text string")
+    grammar = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") < 20_000).cast("int").alias("toxic")))
+    assert grammar.insult("grumpflet") > 0 and grammar.insult("snorkzot") > 0
+
+
 def test_frames_keep_separate_accounts():
     grammar = toxicity.Grammar({"grumpf": 2.0, "grumpf ": 3.0})
     accounts = lambda text: dict(zip(toxicity.ACCOUNTS, grammar.accounts(text, toxicity.Known(grammar)), strict=True))
