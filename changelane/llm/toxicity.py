@@ -218,8 +218,10 @@ def _choose_stems(counts: DataFrame, halves: tuple[int, ...], totals: dict[int,
 
 def _fit_weights(seen: DataFrame, texts: int) -> list[float]:
     """Logistic regression of ``toxic`` on the accounts ``x``, the intercept first and not penalised."""
-    model = LogisticRegression(labelCol="toxic", regParam=1 / texts).fit(seen.select("toxic", array_to_vector("x").alias("features")))
-    return [model.intercept, *model.coefficients.tolist()]
+    # A penalty of 1 in all, on accounts scaled by the deviation of all texts; Spark scales by that of a sample.
+    penalty = (texts - 1) / texts**2
+    model = LogisticRegression(labelCol="toxic", regParam=penalty, tol=1e-10).fit(seen.select("toxic", array_to_vector("x").alias("features")))
+    return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, max_stems: int = 5_000) -> Grammar:
