@@ -42,6 +42,18 @@ def test_merges_write_touched_buckets_only(spark):
     assert wh.merge_by_key(spark.createDataFrame([(2, "y")], SCHEMA), "t", "k", by_tens).count() == 2
 
 
+def test_a_merged_batch_is_stored_once(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    wh = Warehouse(spark, root)
+    frame = lambda *rows: spark.createDataFrame(list(rows), SCHEMA)
+    wh.write_table(frame((1, "a"), (2, "b"), (None, "c")), "t")
+    for _ in range(2):
+        merged = wh.merge_by_key(frame((2, "new"), (3, "d")), "t", "k", F.col("k"))
+        assert sorted((r.v for r in merged.collect())) == ["a", "c", "d", "new"]
+    assert wh.merge_by_key(frame(), "t", "k", F.col("k")).count() == 4
+    assert set(os.listdir(root)) == {"t", "t__buckets"}
+
+
 def test_rows_of_keys_can_go_and_null_is_a_key(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     frame = lambda *rows: spark.createDataFrame(list(rows), SCHEMA)
