@@ -99,6 +99,8 @@ STEMS = range(4, 13)
 UNMATCHED = 0.2
 #: Words that a task remembers; it starts anew beyond this number.
 REMEMBERED = 100_000
+#: Marks of labelled ids are kept in so many numbers of 64 bits, whatever the number of labels.
+MARKS = 2**19
 
 
 @dataclass
@@ -216,6 +218,16 @@ def _choose_stems(counts: DataFrame, halves: tuple[int, ...], totals: dict[int,
     return {r.stem: r.bound for r in clear.orderBy(F.desc("bound"), "stem").limit(max_stems).collect()}
 
 
+def _marked(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """All ``docs`` whose id is in ``known`` and few others, so that other texts need not be shuffled."""
+    spread = F.xxhash64(F.lit("mark"), "doc_id")
+    number = F.pmod(spread, F.lit(MARKS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(spread, 32), F.lit(64)).cast("int"))
+    marks = known.groupBy(number.alias("number")).agg(F.bit_or(bit).alias("marks"))
+    numbered = docs.withColumns({"number": number, "bit": bit})
+    return numbered.join(F.broadcast(marks), "number").where(F.col("marks").bitwiseAND(F.col("bit")) != 0).select(docs.columns)
+
+
 def _fit_weights(seen: DataFrame, texts: int) -> list[float]:
     """Logistic regression of ``toxic`` on the accounts ``x``, the intercept first and not penalised."""
     # A penalty of 1 in all, on accounts scaled by the deviation of all texts; Spark scales by that of a sample.
@@ -236,7 +248,9 @@ def fit(docs: DataFrame, labels: DataFrame, *, max_stems: int = 5_000) -> Gramma
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).alias("half")
     folder = new_folder(spark, "labelled-texts")
-    docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text", half).write.parquet(folder)
+    # Merged at any size, as a table of all labels may be too large to send to every task.
+    texts = _marked(docs.select("doc_id", "text"), known).join(known.hint("merge"), "doc_id")
+    texts.select("toxic", "text", half).write.parquet(folder)
     labelled = spark.read.parquet(folder)
     counts = _stem_counts(labelled).where("bad0 + bad1 >= 3").checkpoint()
     totals = {h: (r[f"bad{h}"], r[f"n{h}"]) for r in counts.where("stem = ''").collect() for h in (0, 1)}

@@ -39,6 +39,12 @@ def test_every_labelled_text_teaches(spark):
     assert grammar.insult("grumpflet") > 0 and grammar.insult("snorkzot") > 0
 
 
+def test_most_unlabelled_texts_are_left_out_early(spark):
+    docs = spark.range(-500, 5_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    left = {r.doc_id for r in toxicity._marked(docs, docs.where("doc_id < 500").select("doc_id")).collect()}
+    assert left >= set(range(-500, 500)) and len(left) < 1_010
+
+
 def test_frames_keep_separate_accounts():
     grammar = toxicity.Grammar({"grumpf": 2.0, "grumpf ": 3.0})
     accounts = lambda text: dict(zip(toxicity.ACCOUNTS, grammar.accounts(text, toxicity.Known(grammar)), strict=True))
