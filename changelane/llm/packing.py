@@ -15,7 +15,7 @@ import struct
 import zlib
 from array import array
 from codecs import charmap_decode
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -28,19 +28,18 @@ from changelane.llm.storage import new_folder
 #: Words that a task remembers; it starts anew beyond this number.
 REMEMBERED = 400_000
 PUNCTUATION = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
+PUNCTUATION_BYTES = PUNCTUATION.encode()
 #: Byte-level vocabularies write bytes that do not print as letters from U+0100 on, in order.
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
 BYTE_LETTERS = "".join(chr(256 + HIDDEN.index(b)) if b in HIDDEN else chr(b) for b in range(256))
-#: Up to this letter, normalising only changes upper case to lower case, one letter at a time.
-LATIN = "\u00ff"
-#: Upper case turns to lower case and white space to blanks; what is beyond ASCII stays.
-FOLDED = bytes(32 if b in b"\t\n\v\f\r" else ord(chr(b).lower()) if b < 128 else b for b in range(256))
+#: The greatest byte of letters up to U+00FF, which normalising only changes from upper to lower case, one by one.
+LATIN = 0xC3
 #: Ranks of a length are counted in this many portions.
 PORTIONS = 64
 
 
-class _Words(dict[str, bytes]):
-    """Ids of words, as little-endian 32-bit numbers, each encoded when it is first asked for.
+class _Words(dict[bytes, bytes]):
+    """Ids of words in UTF-8, as little-endian 32-bit numbers, each encoded when it is first asked for.
 
     The tokenizer drops white space, so words can be encoded one by one.
     Letters and the punctuation behind them never share a token, so they are
@@ -51,31 +50,39 @@ class _Words(dict[str, bytes]):
         self.tokenizer = _tokenizer(path)
         self.tokenize = self.tokenizer.model.tokenize
 
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii():
-            plain = word
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(PUNCTUATION_BYTES)
+        # True for ASCII letters only.
+        if core.isalpha():
+            ids = self._ids(word.decode()) if core == word else self[core] + self[word[len(core) :]]
         else:
-            plain = word.lower() if max(word) <= LATIN else self.tokenizer.normalizer.normalize_str(word)
+            ids = self._others(word)
+        self[word] = ids
+        return ids
+
+    def _others(self, word: bytes) -> bytes:
+        """The ids of a word that has more than ASCII letters before its punctuation."""
+        plain = word.decode()
+        if not word.isascii():
+            plain = plain.lower() if max(word) <= LATIN else self.tokenizer.normalizer.normalize_str(plain)
         # Normalised first, since a letter may turn into one with a mark that shares a token with what follows.
         core = plain.rstrip(PUNCTUATION)
         if not core.isalpha():
-            ids = self._ids(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
-        elif core == plain:
-            ids = self._ids((plain if plain.isascii() else charmap_decode(plain.encode(), "strict", BYTE_LETTERS)[0],))
-        else:
-            ids = self[core] + self[plain[len(core) :]]
-        self[word] = ids
-        return ids
+            return b"".join([self._ids(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)])
+        if core == plain:
+            return self._ids(charmap_decode(plain.encode(), "strict", BYTE_LETTERS)[0])
+        return self[core.encode()] + self[plain[len(core) :].encode()]
 
-    def _ids(self, parts: Iterable[str]) -> bytes:
-        """The ids of parts that no token crosses, in the vocabulary's letters for bytes."""
-        return array("I", [t.id for p in parts for t in self.tokenize(p)]).tobytes()
+    def _ids(self, part: str) -> bytes:
+        """The ids of a part that no token crosses, in the vocabulary's letters for bytes."""
+        return array("I", [t.id for t in self.tokenize(part)]).tobytes()
 
     def encoded(self, text: str) -> bytes:
         """The ids of a whole text."""
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, text.encode().translate(FOLDED).decode().split(" ")))
+        # Of bytes, only ASCII is turned to lower case or taken as white space.
+        return b"".join(map(self.__getitem__, text.encode().lower().split()))
 
 
 @lru_cache(maxsize=1)
