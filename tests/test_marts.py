@@ -3,8 +3,9 @@
 import datetime as dt
 
 from changelane.functions.time import OPEN_END_MICROS
-from changelane.plans import marts
+from changelane.plans import jobs, marts
 from changelane.plans.traps import TimeTrap, interview_time_trap, TRAP_SCHEMA
+from tests.conftest import data_dir
 
 STG = (
     "offset long, id string, candidate_type string, candidate_id string, status string, "
@@ -84,3 +85,9 @@ def test_point_in_time_boundaries(spark):
     )
     got = {r["id"]: r["o"] for r in point_in_time_join(fact, dim, "k", "k", "at", "lo", "hi", {"o": "o"}).collect()}
     assert got == {"f1": 2, "f2": None, "f3": None, "f4": None}
+
+
+def test_reports_of_few_columns_store_no_history(spark):
+    """Their input is the raw logs alone, of which Spark reads and shuffles only what a report needs."""
+    for report in (jobs.interviews_by_weekday, jobs.interview_funnel_by_month, jobs.candidate_funnel_summary, jobs.skill_subtree_interviews):
+        assert all(data_dir("sf0.001") in f for f in report(spark, data_dir("sf0.001")).inputFiles())
